@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+                     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+"""Keep microseconds when timestamps go through JSON."""
+
+
 def write_json_records(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON record per row to a new path and return the written records with ``df``'s schema."""
-    df.write.mode("errorifexists").json(path)
-    return df.sparkSession.read.schema(df.schema).json(path)
+    df.write.mode("errorifexists").options(**JSON_TIME_OPTIONS).json(path)
+    return df.sparkSession.read.schema(df.schema).options(**JSON_TIME_OPTIONS).json(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:

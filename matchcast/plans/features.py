@@ -54,8 +54,7 @@ def _key(x: str) -> str:
 
 _COND = STRIP_SQL.format(x="conditions")
 
-FEATURES_SQL = SNAPSHOT_SQL + f""",
-wx_raw AS (
+FEATURE_CHAIN_SQL = f"""wx_raw AS (
   SELECT {_key("match_id")} AS match_id, {_num("temperature_celsius")} AS temperature_celsius,
          {_num("humidity_percent")} AS humidity_percent, {_num("wind_speed_kph")} AS wind_speed_kph,
          upper(substr({_COND}, 1, 1)) || lower(substr({_COND}, 2)) AS conditions, observed_at
@@ -90,6 +89,8 @@ feat AS (
           LEFT JOIN xg ON cf.match_id = xg.match_id LEFT JOIN offi ON cf.match_id = offi.match_id
           LEFT JOIN rt ON cf.match_id = rt.match_id)"""
 
+FEATURES_SQL = SNAPSHOT_SQL + ",\n" + FEATURE_CHAIN_SQL
+
 BUILD_FEATURE_TABLE_SQL = "WITH " + FEATURES_SQL + "\nSELECT * FROM feat"
 
 FEATURE_NUMERIC = ["match_id", "home_team_id", "away_team_id", "home_goals", "away_goals", "odds_1_last",

@@ -33,15 +33,14 @@ def odds_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot(spark, data_dir)
 
 
-USABLE_QUOTES_SQL = CURRENT_FIXTURES_SQL + """,
-usable AS (
+USABLE_CHAIN_SQL = """usable AS (
   SELECT DISTINCT q.quote_id, q.match_id, q.bookmaker_id, q.quoted_at, q.odds_1, q.odds_x, q.odds_2
   FROM odds_quotes q JOIN cf ON q.match_id = cf.match_id
   WHERE q.quote_kind <> 'live' AND q.quoted_at <= cf.fixture_date_utc
     AND q.odds_1 > 1 AND q.odds_x > 1 AND q.odds_2 > 1
     AND isfinite(q.odds_1) AND isfinite(q.odds_x) AND isfinite(q.odds_2))"""
 
-SNAPSHOT_SQL = USABLE_QUOTES_SQL + """,
+SNAPSHOT_CHAIN_SQL = USABLE_CHAIN_SQL + """,
 snap_open AS (SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY quoted_at, quote_id) = 1),
 snap_last AS (SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY quoted_at DESC, quote_id DESC) = 1),
 snap_counts AS (SELECT match_id, count(*) AS n_quotes, count(DISTINCT bookmaker_id) AS n_bookmakers FROM usable GROUP BY match_id),
@@ -51,6 +50,9 @@ snap AS (
          sc.n_quotes, sc.n_bookmakers
   FROM snap_counts sc JOIN snap_open so ON sc.match_id = so.match_id JOIN snap_last sl ON sc.match_id = sl.match_id)"""
 
+USABLE_QUOTES_SQL = CURRENT_FIXTURES_SQL + ",\n" + USABLE_CHAIN_SQL
+SNAPSHOT_SQL = CURRENT_FIXTURES_SQL + ",\n" + SNAPSHOT_CHAIN_SQL
+
 ODDS_SNAPSHOT_SQL = "WITH " + SNAPSHOT_SQL + "\nSELECT * FROM snap"
 
 
@@ -97,12 +99,13 @@ def market_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.market_probabilities(_snapshot(spark, data_dir))
 
 
-MARKET_SQL = SNAPSHOT_SQL + """,
-mkt AS (
+MARKET_CHAIN_SQL = """mkt AS (
   SELECT match_id, 1 / odds_1_last + 1 / odds_x_last + 1 / odds_2_last AS overround,
          (1 / odds_2_last) / (1 / odds_1_last + 1 / odds_x_last + 1 / odds_2_last) AS mip_A,
          (1 / odds_x_last) / (1 / odds_1_last + 1 / odds_x_last + 1 / odds_2_last) AS mip_D,
          (1 / odds_1_last) / (1 / odds_1_last + 1 / odds_x_last + 1 / odds_2_last) AS mip_H
   FROM snap)"""
 
+MARKET_SQL = SNAPSHOT_SQL + ",\n" + MARKET_CHAIN_SQL
+
 MARKET_PROBABILITIES_SQL = "WITH " + MARKET_SQL + "\nSELECT * FROM mkt"

@@ -285,3 +285,156 @@ def _complete_quantiles(spark, found: DataFrame, columns: list[str], probs: list
     """Add null-valued rows for columns with no values, so every column has a row per q."""
     grid = spark.createDataFrame([(c, p) for c in columns for p in probs], "column_name string, q double")
     return grid.join(found.withColumn("q", F.round("q", 1)), ["column_name", "q"], "left")
+
+
+PSI_BASELINE = "2023/24"
+PSI_CURRENT = "2024/25"
+PSI_EXCLUDE = ("match_id", "home_team_id", "away_team_id", "referee_id")
+PSI_FLOOR = 1e-6
+PSI_LIMIT = 0.20
+
+
+def psi(df: DataFrame, columns: list[str], baseline: F.Column, current_rows: F.Column, n_bins: int = 10,
+        floor: float = PSI_FLOOR) -> DataFrame:
+    """Population stability index per column between baseline and current rows.
+
+    Edges are the baseline's exact interpolated deciles (computed distributedly); both sides are
+    binned by counting edges below each value, counted per (column, side, bin) in one aggregate,
+    and shares are floored before summing (a - e) * ln(a / e).
+    """
+    spark = df.sparkSession
+    side = F.when(baseline, F.lit("e")).when(current_rows, F.lit("a"))
+    sided = df.withColumn("_side", side).where(F.col("_side").isNotNull())
+    long = long_values(sided.select("_side", *columns).where(F.col("_side") == "e"), columns)
+    probs = [i / n_bins for i in range(1, n_bins)]
+    edges = exact_quantiles(long, probs)
+    edge_df = spark.createDataFrame([(c, [edges[c][q] for q in probs]) for c in edges],
+                                    "column_name string, edges array<double>")
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    vals = (sided.select("_side", F.inline(F.array(*cells)))
+            .where(F.col("value").isNotNull() & ~F.isnan("value"))
+            .join(F.broadcast(edge_df), "column_name")
+            .withColumn("bin", F.size(F.filter("edges", lambda e: e < F.col("value")))))
+    counts = vals.groupBy("column_name", "_side", "bin").agg(F.count(F.lit(1)).alias("n"))
+    grid = spark.createDataFrame([(c, s, b) for c in edges for s in ("e", "a") for b in range(n_bins)],
+                                 "column_name string, _side string, bin int")
+    full = grid.join(counts, ["column_name", "_side", "bin"], "left").fillna(0, ["n"])
+    tot = full.groupBy("column_name", "_side").agg(F.sum("n").alias("t"))
+    shares = (full.join(tot, ["column_name", "_side"])
+              .withColumn("share", F.greatest(F.when(F.col("t") > 0, F.col("n") / F.col("t")), F.lit(floor))))
+    piv = (shares.groupBy("column_name", "bin")
+           .agg(F.max(F.when(F.col("_side") == "e", F.col("share"))).alias("e"),
+                F.max(F.when(F.col("_side") == "a", F.col("share"))).alias("a"),
+                F.max(F.when(F.col("_side") == "a", F.col("t"))).alias("ta")))
+    out = piv.groupBy("column_name").agg(
+        F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))).alias("psi"), F.max("ta").alias("ta"))
+    out = out.withColumn("psi", F.when(F.col("ta") > 0, F.col("psi")))
+    all_cols = spark.createDataFrame([(c,) for c in columns], "column_name string")
+    return (all_cols.join(out, "column_name", "left")
+            .select("column_name", "psi",
+                    F.when(F.col("psi").isNull(), F.lit(None).cast("string"))
+                    .when(F.col("psi") <= PSI_LIMIT, F.lit("OK")).otherwise(F.lit("DRIFT")).alias("status")))
+
+
+def feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability of each numeric feature between the 2023/24 (baseline) and 2024/25 seasons."""
+    feat = written_features(spark, data_dir)
+    cols = FT.numeric_columns(feat, exclude=PSI_EXCLUDE)
+    return psi(feat, cols, F.col("season") == PSI_BASELINE, F.col("season") == PSI_CURRENT)
+
+
+_PSI_COLS = [c for c in FEATURE_NUMERIC if c not in PSI_EXCLUDE]
+
+FEATURE_PSI_SQL = "WITH " + FEATURES_SQL + f""",
+base AS ({_long_sql("(SELECT * FROM feat WHERE season = '2023/24')", _PSI_COLS)}),
+cur AS ({_long_sql("(SELECT * FROM feat WHERE season = '2024/25')", _PSI_COLS)}),
+edges AS (
+  SELECT column_name, quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS e
+  FROM base WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY column_name),
+vals AS (
+  SELECT 'e' AS side, * FROM base WHERE value IS NOT NULL AND NOT isnan(value)
+  UNION ALL SELECT 'a', * FROM cur WHERE value IS NOT NULL AND NOT isnan(value)),
+binned AS (
+  SELECT v.side, v.column_name, len(list_filter(edges.e, lambda x: x < v.value)) AS bin
+  FROM vals v JOIN edges ON v.column_name = edges.column_name),
+grid AS (
+  SELECT c.column_name, s.side, b.bin FROM edges c, (VALUES ('e'), ('a')) s(side), range(10) b(bin)),
+cnt AS (
+  SELECT g.column_name, g.side, g.bin, count(x.bin) AS n
+  FROM grid g LEFT JOIN binned x ON g.column_name = x.column_name AND g.side = x.side AND g.bin = x.bin
+  GROUP BY ALL),
+sh AS (SELECT *, sum(n) OVER (PARTITION BY column_name, side) AS t FROM cnt),
+fl AS (SELECT *, greatest(CASE WHEN t > 0 THEN n / t END, 1e-6) AS share FROM sh),
+pv AS (
+  SELECT column_name, bin, max(share) FILTER (WHERE side = 'e') AS e, max(share) FILTER (WHERE side = 'a') AS a,
+         max(t) FILTER (WHERE side = 'a') AS ta
+  FROM fl GROUP BY column_name, bin),
+ps AS (SELECT column_name, CASE WHEN max(ta) > 0 THEN sum((a - e) * ln(a / e)) END AS psi FROM pv GROUP BY column_name),
+allc AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in _PSI_COLS)}) v(column_name))
+SELECT allc.column_name, ps.psi, CASE WHEN ps.psi IS NULL THEN NULL WHEN ps.psi <= 0.2 THEN 'OK' ELSE 'DRIFT' END AS status
+FROM allc LEFT JOIN ps ON allc.column_name = ps.column_name"""
+
+LEAKAGE_CORR = 0.5
+
+
+def feature_leakage_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag feature columns that leak the result: declared post-match columns, or |corr| >= 0.5 with an outcome."""
+    feat = labelled_features(features(spark, data_dir)).withColumn("_label", normalize_outcome("match_outcome"))
+    cols = FT.numeric_columns(feat, exclude=("match_id",))
+    aggs = []
+    for c in cols:
+        v = F.col(c).cast("double")
+        v = F.when(~F.isnan(v), v)
+        for k in ("A", "D", "H"):
+            ind = F.when(v.isNotNull(), F.when(F.col("_label") == k, 1.0).otherwise(0.0))
+            aggs.append(F.corr(v, ind).alias(f"{c}__{k}"))
+    row = feat.agg(*aggs)
+    cells = []
+    for c in cols:
+        rs = [F.when(~F.isnan(F.col(f"{c}__{k}")), F.abs(F.col(f"{c}__{k}"))) for k in ("A", "D", "H")]
+        cells.append(F.struct(F.lit(c).alias("column_name"), F.greatest(*rs).alias("abs_corr"),
+                              F.lit(c in FT.POST_MATCH_COLUMNS).alias("post_match")))
+    out = row.select(F.inline(F.array(*cells)))
+    return out.withColumn("leak", F.col("post_match") | F.coalesce(F.col("abs_corr") >= LEAKAGE_CORR, F.lit(False)))
+
+
+FEATURE_LEAKAGE_STATUS_SQL = "WITH " + LABELLED_FEATURES_SQL + f""",
+lv AS (SELECT *, upper({_LABEL_NORM_SQL}) AS label FROM lf),
+lng AS ({_long_sql("lv", FEATURE_NUMERIC[1:]).replace("AS value FROM lv", "AS value, label FROM lv")}),
+cr AS (
+  SELECT column_name,
+         corr(value, CASE WHEN label = 'A' THEN 1.0 ELSE 0.0 END) AS ca,
+         corr(value, CASE WHEN label = 'D' THEN 1.0 ELSE 0.0 END) AS cd,
+         corr(value, CASE WHEN label = 'H' THEN 1.0 ELSE 0.0 END) AS ch
+  FROM lng WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY column_name),
+ab AS (
+  SELECT column_name,
+         greatest(CASE WHEN NOT isnan(ca) THEN abs(ca) END, CASE WHEN NOT isnan(cd) THEN abs(cd) END,
+                  CASE WHEN NOT isnan(ch) THEN abs(ch) END) AS abs_corr
+  FROM cr),
+allc AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in FEATURE_NUMERIC[1:])}) v(column_name))
+SELECT allc.column_name, ab.abs_corr,
+       allc.column_name IN ({", ".join(f"'{c}'" for c in FT.POST_MATCH_COLUMNS)}) AS post_match,
+       allc.column_name IN ({", ".join(f"'{c}'" for c in FT.POST_MATCH_COLUMNS)}) OR coalesce(ab.abs_corr >= 0.5, false) AS leak
+FROM allc LEFT JOIN ab ON allc.column_name = ab.column_name"""
+
+
+def _drop_empty_sql() -> str:
+    cols = ["match_id", "league_code", "season", "home_team_id", "away_team_id", "fixture_date_utc", "status",
+            "home_goals", "away_goals", "match_outcome", "home_team_name", "away_team_name", "venue_name",
+            "odds_1_last", "odds_x_last", "odds_2_last", "odds_1_last_inv", "odds_x_last_inv", "odds_2_last_inv",
+            "temperature_celsius", "humidity_percent", "wind_speed_kph", "conditions", "home_xg", "away_xg",
+            "home_shots", "away_shots", "home_shots_on_target", "away_shots_on_target", "referee_id",
+            "yellow_cards", "red_cards", "home_overall_rating", "away_overall_rating"]
+    doubles = {"odds_1_last", "odds_x_last", "odds_2_last", "odds_1_last_inv", "odds_x_last_inv", "odds_2_last_inv",
+               "temperature_celsius", "humidity_percent", "wind_speed_kph", "home_xg", "away_xg",
+               "home_overall_rating", "away_overall_rating"}
+    parts = []
+    for c in cols:
+        cond = f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in doubles else "")
+        parts.append(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {cond}) AS non_null_count FROM ns")
+    return "WITH " + FEATURES_SQL + ",\nns AS (SELECT * FROM feat WHERE status = 'NS'),\nc AS (\n  " + \
+        "\n  UNION ALL ".join(parts) + ")\nSELECT column_name, non_null_count, non_null_count = 0 AS dropped FROM c"
+
+
+DROP_EMPTY_COLUMNS_SQL = _drop_empty_sql()

@@ -35,3 +35,27 @@ def align_to(df: DataFrame, schema) -> DataFrame:
     have = set(df.columns)
     return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
                        for f in schema.fields])
+
+
+def append_aligned(spark, path: str, batch: DataFrame, key: str | None = None,
+                   order_by: tuple[str, ...] = ()) -> DataFrame:
+    """Append a batch to the Parquet table at ``path`` in the table's column order.
+
+    Missing columns become null and extra ones are dropped.  With ``key``, new rows are numbered
+    after the largest existing key (from 1 for an empty or absent table) in ``order_by`` order.
+    The table is created from the batch when absent.  Returns the table after the append.
+    """
+    from matchcast.operators.fixtures import number_new_keys
+
+    if table_exists(spark, path):
+        target = spark.read.parquet(path)
+        schema = target.schema
+    else:
+        target, schema = None, batch.schema
+    rows = batch
+    if key is not None:
+        base = target if target is not None else spark.createDataFrame([], schema)
+        rows = number_new_keys(base.select(key), batch.drop(key) if key in batch.columns else batch, key, order_by)
+    aligned = align_to(rows, schema)
+    aligned.write.mode("append").parquet(path)
+    return spark.read.parquet(path)

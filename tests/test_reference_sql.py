@@ -15,7 +15,9 @@ JOBS = {
     "market": ["inverse_odds", "odds_snapshot", "odds_movement", "bookmaker_margin_profile", "market_probabilities"],
     "positions": ["bet_settlement", "closing_line_value", "risk_limit_breaches", "daily_drawdown"],
     "features": ["build_feature_table", "impute_median", "join_coverage", "xg_preflight_gate",
-                 "robust_feature_columns", "standardize_features"],
+                 "robust_feature_columns", "standardize_features", "feature_psi", "feature_leakage_status",
+                 "drop_empty_columns"],
+    "fixtures": ["fixtures_upsert", "recent_window"],
     "quality": ["coerce_match_keys", "coerce_weather_numbers", "normalize_outcome_labels", "null_profile",
                 "raw_source_quality", "label_distribution", "unlabeled_sample", "dataset_manifest",
                 "data_quality_gate", "retain_by_key_cleanup"],

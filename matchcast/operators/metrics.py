@@ -145,3 +145,13 @@ def macro_f1(counts: DataFrame, by: list[str], classes=CLASSES) -> DataFrame:
     """Plain mean of per-class F1 over the listed classes (a class never present nor predicted adds 0)."""
     rep = class_report(counts, by, classes)
     return rep.where(F.col("row_label") == "macro avg").select(*by, F.col("f1").alias("macro_f1"))
+
+
+def argmax_cols(cols) -> Column:
+    """Index of the first of ``cols`` holding the row maximum."""
+    from matchcast.functions.probability import argmax_index
+    return argmax_index(list(cols)).cast("int")
+
+
+def argmax_label_cols(cols, classes=CLASSES) -> Column:
+    return argmax_label([F.col(c) for c in cols], classes)

@@ -160,9 +160,37 @@ def drop_all_null(df: DataFrame) -> tuple[DataFrame, list[dict]]:
     return df.drop(*[r["column_name"] for r in report if r["dropped"]]), report
 
 
-def repair(df: DataFrame) -> DataFrame:
-    """Normalise labels, repair inverse odds, drop all-null columns, fill partly missing numerics with medians."""
+def repair(df: DataFrame, with_plan: bool = False):
+    """Normalise labels, repair inverse odds, drop all-null columns, fill partly missing numerics with medians.
+
+    With ``with_plan`` also returns the fill plan, so that the same filling can be applied to new rows.
+    """
     out = df.withColumn("match_outcome", normalize_outcome("match_outcome")) if "match_outcome" in df.columns else df
     out = repair_inverse_odds(out)
     out, _ = drop_all_null(out)
-    return apply_fill(out, median_fill_plan(out))
+    plan = median_fill_plan(out)
+    filled = apply_fill(out, plan)
+    return (filled, plan) if with_plan else filled
+
+
+def robust_columns(df: DataFrame, exclude=(), max_null_share: float = 0.20, allow_nulls: bool = False) -> list[str]:
+    """Numeric columns usable for training: at most ``max_null_share`` missing, all values finite and not
+    constant, decided in one aggregate.  Finite means no null, NaN or infinity, so by default any gap
+    rejects a column; ``allow_nulls`` applies the finiteness test to non-null values only."""
+    num = numeric_columns(df, exclude)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in num:
+        x = F.col(c).cast("double")
+        finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+        bad = ~finite if not allow_nulls else (x.isNotNull() & ~finite)
+        aggs += [F.count_if(missing(c, types[c])).alias(f"{c}__m"), F.count_if(bad).alias(f"{c}__b"),
+                 F.min(F.when(finite, x)).alias(f"{c}__lo"), F.max(F.when(finite, x)).alias(f"{c}__hi")]
+    r = df.agg(*aggs).first()
+    n = r["_rows"]
+    keep = []
+    for c in num:
+        if n and r[f"{c}__m"] / n <= max_null_share and r[f"{c}__b"] == 0 and r[f"{c}__lo"] is not None \
+                and r[f"{c}__lo"] < r[f"{c}__hi"]:
+            keep.append(c)
+    return keep

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from matchcast.session import output_root
+
 
 def current_fixtures(fixtures: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per match: the delivery with the latest ``ingested_at``, ties by greater ``feed_version``.
@@ -51,6 +53,7 @@ def number_new_keys(target: DataFrame, batch: DataFrame, key: str = "match_id",
     one small row per partition) plus its position inside the partition.  No single task sees
     the whole batch.
     """
+    output_root(batch.sparkSession)
     base = target.agg(F.max(key).alias("m")).first()["m"] or 0
     n = n_partitions or batch.sparkSession.sparkContext.defaultParallelism
     staged = (batch.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)

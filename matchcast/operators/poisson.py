@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.session import checkpointed
+
 MAX_GOALS = 10
 MAX_ITER = 50
 TOL = 1e-10
@@ -46,7 +48,7 @@ def goal_observations(played: DataFrame, team_index: DataFrame) -> DataFrame:
 def fit_ratings(obs: DataFrame, n_params: dict, l2: float = 1.0, max_iter: int = MAX_ITER, tol: float = TOL) -> dict:
     """Newton's method per league; returns {league: parameter vector}."""
     spark = obs.sparkSession
-    data = obs.checkpoint()
+    data = checkpointed(obs)
     coefs = {lg: np.zeros(n) for lg, n in n_params.items()}
     pen = {lg: np.r_[0.0, 0.0, np.ones(n - 2)] for lg, n in n_params.items()}
     prev = {lg: np.inf for lg in n_params}

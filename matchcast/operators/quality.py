@@ -80,14 +80,15 @@ def quality_gate(manifest: DataFrame, required: dict[str, list[str]], as_of: dt.
 def approx_distinct(df: DataFrame, table_name: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct non-null values per column (HyperLogLog++, about 1% error).
 
-    Columns whose estimate is small are recounted exactly, which is cheap because map-side
-    combining collapses a low-cardinality column to a few rows per task.
+    Columns whose estimate is small are recounted exactly in one more pass: each keeps the set of
+    its values, which the estimate bounds (a few thousand at most), so no column is expanded or
+    shuffled row by row.
     """
     cols = df.columns
     est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols]).first().asDict()
     small = [c for c in cols if est[c] < exact_below]
     if small:
-        exact = df.agg(*[F.count_distinct(c).alias(c) for c in small]).first().asDict()
+        exact = df.agg(*[F.size(F.collect_set(c)).alias(c) for c in small]).first().asDict()
         est.update(exact)
     spark = df.sparkSession
     return spark.createDataFrame([(table_name, c, int(est[c])) for c in cols],

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.session import checkpointed
+
 HOT_SHARE = 0.01
 """A key is hot when it holds at least this share of the rows (so there are at most 1 / HOT_SHARE hot keys)."""
 
@@ -14,15 +16,16 @@ SALTS = 32
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """Keys holding at least ``share`` of the rows.
 
-    One aggregate with map-side combine over the key column only; at most ``1 / share`` keys
-    can pass the threshold, so the collected list has a proven bound.
+    One pass over the key column (an aggregate with map-side combine); the per-key counts are
+    checkpointed, and the total and the keys over the threshold are read from them.  At most
+    ``1 / share`` keys can pass the threshold, so the collected list has a proven bound.
     """
-    total = df.count()
+    counts = checkpointed(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n").alias("t")).first()["t"] or 0
     if total == 0:
         return []
     threshold = max(1, int(total * share))
-    rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= threshold).collect()
-    return [r[key] for r in rows]
+    return [r[key] for r in counts.where(F.col("_n") >= threshold).select(key).collect()]
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, salt_source: str, how: str = "inner",

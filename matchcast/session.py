@@ -46,3 +46,9 @@ def local_session(app_name: str = "matchcast", cores: str = "*", shuffle_partiti
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .getOrCreate()
     )
+
+
+def checkpointed(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared output folder."""
+    output_root(df.sparkSession)
+    return df.checkpoint()

@@ -20,10 +20,17 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame | None:
-    """Current table: per key the row written by the greatest batch id."""
+def latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None,
+           only: DataFrame | None = None) -> DataFrame | None:
+    """Current table: per key the row written by the greatest batch id.
+
+    ``only`` (a small table of key values) restricts the read to those keys before the window, so a
+    micro-batch touches the history of its own keys only.
+    """
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema) if schema else None
     log = spark.read.parquet(path)
+    if only is not None:
+        log = log.join(only, only.columns, "left_semi")
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")

@@ -98,10 +98,12 @@ def run_odds_snapshot(spark: SparkSession, source: str, current: DataFrame, tabl
     pair_log, snap_log = f"{table}/pairs", f"{table}/snapshot"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         changelog.write_batch(batch, pair_log, batch_id)
         touched = batch.select("match_id").distinct()
-        state = changelog.latest(spark, pair_log, ["match_id", "bookmaker_id"]).join(touched, "match_id")
+        state = changelog.latest(spark, pair_log, ["match_id", "bookmaker_id"], only=touched)
         changelog.write_batch(O.snapshot(state), snap_log, batch_id)
+        batch.unpersist()
 
     _run(pairs.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return snapshot_table(spark, table)
@@ -139,13 +141,13 @@ def run_calibration_drift(spark: SparkSession, source: str, current: DataFrame,
     fc_log, metrics_log = f"{table}/forecasts", f"{table}/metrics"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("model_id", "match_id", "f.*")
+        rows = batch.select("model_id", "match_id", "f.*").withColumn(
+            "week_start", week_start(F.col("kickoff_utc"))).persist()
         changelog.write_batch(rows, fc_log, batch_id)
-        touched = rows.select("model_id", week_start(F.col("kickoff_utc")).alias("week_start")).distinct()
-        cur = (changelog.latest(spark, fc_log, ["model_id", "match_id"])
-               .withColumn("week_start", week_start(F.col("kickoff_utc")))
-               .join(touched, ["model_id", "week_start"], "right"))
+        touched = rows.select("model_id", "week_start").distinct()
+        cur = changelog.latest(spark, fc_log, ["model_id", "match_id"], only=touched)
         changelog.write_batch(weekly_metrics(cur, touched), metrics_log, batch_id)
+        rows.unpersist()
 
     _run(latest_fc.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return metrics_table(spark, table)

@@ -12,6 +12,7 @@ from matchcast.plans.models import LOGISTIC_FEATURES, cross_fit_logistic
 
 
 def _rows(spark, n=150, seed=0, flip=None):
+    # made-up matches: random features and outcomes drawn from a known softmax model
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(n, len(LOGISTIC_FEATURES)))
     z = np.c_[x[:, 0] - x[:, 2], 0.3 * x[:, 1], x[:, 2] - x[:, 0] + 0.5]
@@ -80,7 +81,7 @@ def test_platt_fit_is_optimal(spark):
 
 def test_poisson_ratings_are_optimal(spark):
     rng = np.random.default_rng(2)
-    teams = list(range(6))
+    teams = list(range(6))  # a made-up league of six teams playing each other three times
     games = [(h, a) for h in teams for a in teams if h != a] * 3
     data = [("L", h, a, int(rng.poisson(1.5)), int(rng.poisson(1.1))) for h, a in games]
     played = spark.createDataFrame(data, "league_code string, home_team_id bigint, away_team_id bigint, "

@@ -26,6 +26,7 @@ def test_gate_sequence(spark):
 
 
 def _labelled(spark, n=203):
+    # made-up labelled matches with uneven class sizes
     rows = [(i, "ADH"[(i * 7) % 3] if i % 11 else "D") for i in range(1000, 1000 + n)]
     return spark.createDataFrame(rows, "match_id bigint, label string")
 
@@ -92,7 +93,7 @@ def test_pav_matches_brute_force():
 
 
 def test_current_fixture_rules_and_merge_laws(spark):
-    t0 = dt.datetime(2025, 1, 1)
+    t0 = dt.datetime(2025, 1, 1)  # made-up deliveries: a correction, a late stale delivery, a repeat
     cols = "match_id bigint, status string, feed_version int, ingested_at timestamp_ntz"
     deliveries = [(1, "NS", 1, t0), (1, "FT", 2, t0 + dt.timedelta(days=3)), (1, "FT", 3, t0 + dt.timedelta(days=3)),
                   (2, "NS", 1, t0 + dt.timedelta(days=9)), (2, "PST", 2, t0 + dt.timedelta(days=2)),

@@ -18,6 +18,7 @@ JOBS = {
                  "robust_feature_columns", "standardize_features", "feature_psi", "feature_leakage_status",
                  "drop_empty_columns"],
     "fixtures": ["fixtures_upsert", "recent_window"],
+    "streams": ["streaming_forecast_picks", "streaming_odds_snapshot", "streaming_calibration_drift"],
     "quality": ["coerce_match_keys", "coerce_weather_numbers", "normalize_outcome_labels", "null_profile",
                 "raw_source_quality", "label_distribution", "unlabeled_sample", "dataset_manifest",
                 "data_quality_gate", "retain_by_key_cleanup"],

@@ -98,12 +98,10 @@ def run_odds_snapshot(spark: SparkSession, source: str, current: DataFrame, tabl
     pair_log, snap_log = f"{table}/pairs", f"{table}/snapshot"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         changelog.write_batch(batch, pair_log, batch_id)
         touched = batch.select("match_id").distinct()
         state = changelog.latest(spark, pair_log, ["match_id", "bookmaker_id"], only=touched)
         changelog.write_batch(O.snapshot(state), snap_log, batch_id)
-        batch.unpersist()
 
     _run(pairs.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return snapshot_table(spark, table)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from matchcast.functions.times import ntz
 from matchcast.session import output_root
 
 
@@ -38,8 +39,8 @@ def recent_window(current: DataFrame, league: str, as_of: dt.datetime, weeks: in
     """Matches of one league whose kickoff lies in [as_of - weeks, as_of)."""
     start = as_of - dt.timedelta(weeks=weeks)
     return current.where((F.col("league_code") == F.lit(league))
-                         & (F.col("fixture_date_utc") >= F.lit(start).cast("timestamp_ntz"))
-                         & (F.col("fixture_date_utc") < F.lit(as_of).cast("timestamp_ntz")))
+                         & (F.col("fixture_date_utc") >= ntz(start))
+                         & (F.col("fixture_date_utc") < ntz(as_of)))
 
 
 def number_new_keys(target: DataFrame, batch: DataFrame, key: str = "match_id",

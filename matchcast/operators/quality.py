@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.functions.times import hours_between, ntz
 from matchcast.operators.features import missing
 
 FRESHNESS_HOURS = 6.0
@@ -54,7 +55,7 @@ def sum_cols(cols):
 
 def manifest_issues(summary: DataFrame, as_of: dt.datetime, freshness_hours: float = FRESHNESS_HOURS) -> DataFrame:
     """Add the sorted issue list: MISSING (no records), STALE (older than as_of - 6 h), ANOMALY (key)."""
-    stale_before = F.lit(as_of - dt.timedelta(hours=freshness_hours)).cast("timestamp_ntz")
+    stale_before = ntz(as_of - dt.timedelta(hours=freshness_hours))
     issues = F.array_sort(F.filter(F.array(
         F.when(F.col("records") == 0, F.lit("MISSING")),
         F.when(F.col("freshness").isNotNull() & (F.col("freshness") < stale_before), F.lit("STALE")),
@@ -67,7 +68,7 @@ def quality_gate(manifest: DataFrame, required: dict[str, list[str]], as_of: dt.
     """Pass a source when fresh (<= 6 h, or no time column), missing share < 2% and no required field absent."""
     spark = manifest.sparkSession
     req = spark.createDataFrame([(k, v) for k, v in required.items()], "name string, required array<string>")
-    age = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(F.col("freshness").cast("timestamp"))) / 3.6e9
+    age = hours_between(F.col("freshness"), ntz(as_of))
     g = manifest.join(F.broadcast(req), "name", "left").select(
         "name", age.alias("age_hours"), "missing_pct",
         F.array_sort(F.array_except(F.coalesce(F.col("required"), F.array().cast("array<string>")),

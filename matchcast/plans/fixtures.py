@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.functions.times import ntz
 from matchcast.operators.fixtures import recent_window as _recent
 from matchcast.plans.common import CURRENT_FIXTURES_SQL, current
 from matchcast.session import new_output_path
@@ -22,7 +23,7 @@ def fixtures_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     which changes nothing); the table ends with one row per match, the latest delivery winning."""
     deliveries = read_feed(spark, data_dir, "fixtures")
     path = new_output_path(spark, "fixtures_current")
-    split = F.lit(UPSERT_SPLIT).cast("timestamp_ntz")
+    split = ntz(UPSERT_SPLIT)
     merge_batch(spark, path, deliveries.where(F.col("ingested_at") < split))
     merge_batch(spark, path, deliveries.where(F.col("ingested_at") >= split))
     return merge_batch(spark, path, deliveries.where(F.col("ingested_at") >= split))

@@ -9,6 +9,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.functions.times import ntz
+
 from matchcast.sources.tables import table_exists
 
 AUDIT_SCHEMA = "run_id string, seq bigint, who string, what string, ref string, status string, ts timestamp_ntz"
@@ -21,7 +23,7 @@ def audit_events(decisions: DataFrame, run_id: str, run_ts: dt.datetime, who: st
     return decisions.select(
         F.lit(run_id).alias("run_id"), F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("seq"),
         F.lit(who).alias("who"), F.lit(what).alias("what"), ref.alias("ref"), status.alias("status"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("ts"))
+        ntz(run_ts).alias("ts"))
 
 
 def append_run(spark: SparkSession, log_path: str, events: DataFrame, run_id: str) -> DataFrame:

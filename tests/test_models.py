@@ -96,3 +96,21 @@ def test_poisson_ratings_are_optimal(spark):
                 grad[i] += (lam - y) * v
     grad[2:] += b[2:]
     assert np.max(np.abs(grad)) < 1e-6
+
+
+def test_boosted_models_round_trip_through_storage(spark, tmp_path):
+    from matchcast.operators import boosting as Bo
+    df, _, _ = _rows(spark, n=120, seed=4)
+    x = Bo.assemble(df, LOGISTIC_FEATURES)
+    small = {"maxIter": 5, "stepSize": 0.1, "maxDepth": 2}
+    models = dict(zip(CLASSES, Bo.fit_many([(x, c, None, small, 1) for c in CLASSES])))
+    before = {r["match_id"]: r for r in Bo.class_margins(models, x, prefix="_m").collect()}
+    path = str(tmp_path / "model")
+    Bo.save_models(path, LOGISTIC_FEATURES, models, None, None, {"note": "round trip"})
+    meta, raw, folds, platt = Bo.load_models(path)
+    assert meta["features"] == LOGISTIC_FEATURES and folds == [] and platt == []
+    after = {r["match_id"]: r for r in Bo.class_margins(raw, x, prefix="_m").collect()}
+    for m, r in before.items():
+        assert sum(r[f"_mp_{c}"] for c in CLASSES) == pytest.approx(1.0, abs=1e-9)
+        for c in CLASSES:
+            assert after[m][f"_mp_{c}"] == pytest.approx(r[f"_mp_{c}"], abs=1e-12)

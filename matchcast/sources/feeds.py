@@ -75,3 +75,31 @@ def read_feed_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFra
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return empty_feed(spark, name)
         raise
+
+
+CSV_MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+"""Cell texts read as missing in CSV feeds before typing."""
+
+
+def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV feed with a header row into the feed's declared schema.
+
+    Every cell is read as text first, the usual missing-value tokens become null, and each column is
+    then cast with ``try_cast`` to its declared type, so a stray token nulls one cell instead of
+    turning the whole column into text.  Columns absent from the file are added as nulls, extra ones
+    are dropped, and a byte-order mark before the first header is ignored.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8").csv(path)
+    raw = raw.toDF(*[c.lstrip("﻿").strip() for c in raw.columns])
+    have = set(raw.columns)
+    cols = []
+    for f in FEED_SCHEMAS[name].fields:
+        if f.name not in have:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        txt = F.trim(F.col(f.name))
+        cell = F.when(~txt.isin(*CSV_MISSING_TOKENS), F.col(f.name))
+        cols.append((cell if isinstance(f.dataType, T.StringType) else cell.try_cast(f.dataType)).alias(f.name))
+    return raw.select(*cols)

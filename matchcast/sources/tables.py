@@ -59,3 +59,9 @@ def append_aligned(spark, path: str, batch: DataFrame, key: str | None = None,
     aligned = align_to(rows, schema)
     aligned.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as CSV with a header row to a new path; read it back with the same schema."""
+    df.write.mode("errorifexists").option("header", True).options(**JSON_TIME_OPTIONS).csv(path)
+    return df.sparkSession.read.schema(df.schema).option("header", True).options(**JSON_TIME_OPTIONS).csv(path)

@@ -101,7 +101,7 @@ def apply_maps(df: DataFrame, maps: dict, group_cols: list[str], class_scores: d
     return df.mapInPandas(run, out_schema)
 
 
-def platt_targets(df: DataFrame, group_cols: list[str], label_col: str, positive: F.Column) -> DataFrame:
+def platt_targets(df: DataFrame, group_cols: list[str], positive: F.Column) -> DataFrame:
     """Add Platt's smoothed targets: (N+ + 1)/(N+ + 2) for positives, 1/(N- + 2) for negatives."""
     counts = df.groupBy(*group_cols).agg(F.count_if(positive).alias("_np"), F.count_if(~positive).alias("_nn"))
     j = df.join(F.broadcast(counts), group_cols)
@@ -111,7 +111,7 @@ def platt_targets(df: DataFrame, group_cols: list[str], label_col: str, positive
 
 def fit_platt(df: DataFrame, group_cols: list[str], score_col: str, positive: F.Column) -> dict:
     """Per group, (a, b) minimising the cross-entropy of 1 / (1 + exp(a * s + b)) against smoothed targets."""
-    rows = platt_targets(df, group_cols, "", positive).select(*group_cols, score_col, "_t0", "_t1")
+    rows = platt_targets(df, group_cols, positive).select(*group_cols, score_col, "_t0", "_t1")
     coefs = fit_softmax(rows, group_cols, [score_col], ["_t0", "_t1"], l2=0.0)
     out = {}
     for key, b in coefs.items():

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchcast.operators import odds as O
 from matchcast.plans.common import CURRENT_FIXTURES_SQL, current

@@ -13,7 +13,6 @@ from pyspark.sql.window import Window
 
 from matchcast import CLASSES
 from matchcast.functions.labels import truth_label
-from matchcast.functions.probability import LOG_EPS
 from matchcast.operators import anomalies as A
 from matchcast.operators import metrics as M
 from matchcast.operators import odds as O

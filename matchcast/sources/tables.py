@@ -65,3 +65,11 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a table as CSV with a header row to a new path; read it back with the same schema."""
     df.write.mode("errorifexists").option("header", True).options(**JSON_TIME_OPTIONS).csv(path)
     return df.sparkSession.read.schema(df.schema).option("header", True).options(**JSON_TIME_OPTIONS).csv(path)
+
+
+def read_summary_classes(spark, path: str, default=("A", "D", "H")) -> tuple[str, ...]:
+    """Class list of a written run summary (its ``classes`` field); the default when none was written."""
+    if not table_exists(spark, path):
+        return tuple(default)
+    rows = spark.read.json(path).select("classes").where(F.col("classes").isNotNull()).limit(1).collect()
+    return tuple(rows[0]["classes"]) if rows else tuple(default)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast import CLASSES
 from matchcast.functions.labels import truth_label
 from matchcast.functions.probability import clip_renormalize
 from matchcast.operators import metrics as M

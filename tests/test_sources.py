@@ -34,3 +34,11 @@ def test_csv_and_json_round_trips(spark, tmp_path):
     assert write_csv(df, str(tmp_path / "c")).collect() == df.collect()
     nested = df.select("id", F.struct("label", "p").alias("m"), F.array(F.lit("A")).alias("classes"), "ts")
     assert write_json_records(nested, str(tmp_path / "j")).collect() == nested.collect()
+
+
+def test_summary_classes_fall_back_when_missing(spark, tmp_path):
+    from matchcast.sources.tables import read_summary_classes
+    assert read_summary_classes(spark, str(tmp_path / "absent")) == ("A", "D", "H")
+    summary = spark.createDataFrame([(["A", "D", "H", "X"],)], "classes array<string>")
+    write_json_records(summary, str(tmp_path / "s"))
+    assert read_summary_classes(spark, str(tmp_path / "s")) == ("A", "D", "H", "X")

@@ -41,31 +41,83 @@ def pool_adjacent_violators(y: np.ndarray, w: np.ndarray) -> np.ndarray:
     return np.repeat(means, sizes)
 
 
+def _pav_blocks(x: np.ndarray, tw: np.ndarray, w: np.ndarray):
+    """PAV over points ordered by x; returns blocks (x_lo, x_hi, sum of weighted targets, weight)."""
+    lo, hi, sums, weights = [], [], [], []
+    for xi, ti, wi in zip(x, tw, w):
+        lo.append(xi), hi.append(xi), sums.append(ti), weights.append(wi)
+        while len(sums) > 1 and sums[-2] / weights[-2] > sums[-1] / weights[-1]:
+            s2, w2, h2 = sums.pop(), weights.pop(), hi.pop()
+            lo.pop()
+            sums[-1] += s2
+            weights[-1] += w2
+            hi[-1] = h2
+    return lo, hi, sums, weights
+
+
 def isotonic_maps(df: DataFrame, group_cols: list[str], score_col: str, target_col: str,
                   weight_col: str | None = None, score_decimals: int | None = None) -> dict:
     """Fit a monotone map score -> target per group; returns {group key: (knots x, fitted y)}.
 
-    Equal scores share one fitted value (they are pooled before the fit).
+    Equal scores share one fitted value (they are pooled first, by a Spark aggregation).  The fit has
+    two phases: the pooled points are range-partitioned by (group, score) and pool-adjacent-violators
+    runs inside each partition; then one merge per group runs the same algorithm over those blocks
+    only, which gives the same solution as a single pass over all points.
     """
     s = F.col(score_col) if score_decimals is None else F.round(score_col, score_decimals)
     w = F.col(weight_col) if weight_col else F.lit(1.0)
     pooled = (df.select(*group_cols, s.alias("x"), F.col(target_col).cast("double").alias("t"), w.alias("w"))
               .groupBy(*group_cols, "x").agg(F.sum(F.col("t") * F.col("w")).alias("tw"), F.sum("w").alias("w")))
-    schema = ", ".join([f"`{g}` {df.schema[g].dataType.simpleString()}" for g in group_cols]
-                       + ["x array<double>", "y array<double>"])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("x")
-        y = pool_adjacent_violators((pdf["tw"] / pdf["w"]).to_numpy(), pdf["w"].to_numpy())
-        out = {g: [pdf[g].iloc[0]] for g in group_cols}
-        out["x"] = [pdf["x"].to_numpy(dtype=float).tolist()]
-        out["y"] = [y.tolist()]
-        return pd.DataFrame(out)
-
-    maps = pooled.groupBy(*group_cols).applyInPandas(fit, schema).collect()
+    gtypes = [f"`{g}` {df.schema[g].dataType.simpleString()}" for g in group_cols]
+    block_schema = ", ".join(gtypes + ["x_lo double", "x_hi double", "tw double", "w double"])
+
+    def local_blocks(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames).sort_values([*group_cols, "x"])
+        out = []
+        for key, g in pdf.groupby(group_cols, sort=False):
+            key = key if isinstance(key, tuple) else (key,)
+            lo, hi, sums, weights = _pav_blocks(g["x"].to_numpy(float), g["tw"].to_numpy(float), g["w"].to_numpy(float))
+            out.append(pd.DataFrame({**{c: [v] * len(lo) for c, v in zip(group_cols, key)},
+                                     "x_lo": lo, "x_hi": hi, "tw": sums, "w": weights}))
+        if out:
+            yield pd.concat(out)
+
+    n_parts = max(1, pooled.sparkSession.sparkContext.defaultParallelism)
+    blocks = (pooled.repartitionByRange(n_parts, *group_cols, "x").sortWithinPartitions(*group_cols, "x")
+              .mapInPandas(local_blocks, block_schema))
+    map_schema = ", ".join(gtypes + ["x array<double>", "y array<double>"])
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("x_lo")
+        lo, hi, sums, weights = _pav_blocks(pdf["x_lo"].to_numpy(float), pdf["tw"].to_numpy(float),
+                                            pdf["w"].to_numpy(float))
+        his = _pav_hi(pdf["x_lo"].to_numpy(float), pdf["x_hi"].to_numpy(float), lo, hi)
+        xs, ys = [], []
+        for a, b, t, wt in zip(lo, his, sums, weights):
+            xs.append(a), ys.append(t / wt)
+            if b > a:
+                xs.append(b), ys.append(t / wt)
+        row = {g: [pdf[g].iloc[0]] for g in group_cols}
+        row["x"], row["y"] = [xs], [ys]
+        return pd.DataFrame(row)
+
+    maps = blocks.groupBy(*group_cols).applyInPandas(merge, map_schema).collect()
     return {tuple(r[g] for g in group_cols): (np.array(r["x"]), np.array(r["y"])) for r in maps}
 
 
+def _pav_hi(block_lo: np.ndarray, block_hi: np.ndarray, merged_lo, merged_hi_lo) -> list:
+    """Upper score of each merged block: the x_hi of the last input block it absorbed.
+
+    ``merged_hi_lo`` holds the x_lo of each merged block's last input block (what the PAV pass over
+    block starts reports); map it back to that input block's x_hi.
+    """
+    hi_of = dict(zip(block_lo.tolist(), block_hi.tolist()))
+    return [hi_of[v] for v in merged_hi_lo]
+
+
 def apply_maps(df: DataFrame, maps: dict, group_cols: list[str], class_scores: dict[str, str],
                out_prefix: str = "cal_", class_col_in_key: bool = True) -> DataFrame:
     """Map each class score through its group's isotonic map (linear between knots, constant beyond

@@ -64,7 +64,7 @@ def test_isotonic_maps_are_monotone_least_squares(spark):
     ux = np.unique(s)
     means = np.array([y[s == u].mean() for u in ux])
     weights = np.array([(s == u).sum() for u in ux], dtype=float)
-    assert np.allclose(fit, C.pool_adjacent_violators(means, weights))
+    assert np.allclose(np.interp(ux, x, fit), C.pool_adjacent_violators(means, weights))
 
 
 def test_platt_fit_is_optimal(spark):

@@ -81,16 +81,22 @@ def quality_gate(manifest: DataFrame, required: dict[str, list[str]], as_of: dt.
 def approx_distinct(df: DataFrame, table_name: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct non-null values per column (HyperLogLog++, about 1% error).
 
-    Columns whose estimate is small are recounted exactly in one more pass: each keeps the set of
-    its values, which the estimate bounds (a few thousand at most), so no column is expanded or
-    shuffled row by row.
+    The table is unpivoted to (column, 64-bit hash of the value), so one narrow sketch per column name
+    is kept instead of one wide buffer per column.  Columns whose estimate is small are recounted
+    exactly (a grouped distinct count, shuffled by column and value) in a second pass.
     """
     cols = df.columns
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols]).first().asDict()
+    cells = [F.struct(F.lit(c).alias("column_name"),
+                      F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h")) for c in cols]
+    long = df.select(F.inline(F.array(*cells))).where(F.col("h").isNotNull())
+    est = {c: 0 for c in cols}
+    est.update({r["column_name"]: r["n"] for r in
+                long.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("n")).collect()})
     small = [c for c in cols if est[c] < exact_below]
     if small:
-        exact = df.agg(*[F.size(F.collect_set(c)).alias(c) for c in small]).first().asDict()
-        est.update(exact)
+        exact = (long.where(F.col("column_name").isin(*small)).groupBy("column_name")
+                 .agg(F.count_distinct("h").alias("n")).collect())
+        est.update({r["column_name"]: r["n"] for r in exact})
     spark = df.sparkSession
     return spark.createDataFrame([(table_name, c, int(est[c])) for c in cols],
                                  "table_name string, column_name string, approx_distinct bigint")

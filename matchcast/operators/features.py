@@ -61,17 +61,20 @@ def officials_side(officials: DataFrame) -> DataFrame:
     return officials.select("match_id", *OFFICIAL_COLUMNS).distinct()
 
 
-def odds_side(quotes: DataFrame, current: DataFrame) -> DataFrame:
-    snap = O.odds_snapshot(quotes, current)
+def odds_side(quotes: DataFrame, current: DataFrame, snap: DataFrame | None = None) -> DataFrame:
+    snap = O.odds_snapshot(quotes, current) if snap is None else snap
     return snap.select("match_id", *ODDS_LAST,
                        *[(F.lit(1.0) / F.col(c)).alias(f"{c}_inv") for c in ODDS_LAST])
 
 
 def feature_table(current: DataFrame, quotes: DataFrame, weather: DataFrame, stats: DataFrame,
-                  officials: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Left-join the five side feeds onto the current fixture rows (one row per match, officials fan out)."""
+                  officials: DataFrame, ratings: DataFrame, snap: DataFrame | None = None) -> DataFrame:
+    """Left-join the five side feeds onto the current fixture rows (one row per match, officials fan out).
+
+    ``snap`` is an odds snapshot already computed from ``quotes``, to reuse instead of recomputing.
+    """
     base = current.select(*FIXTURE_COLUMNS)
-    return (base.join(odds_side(quotes, current), "match_id", "left")
+    return (base.join(odds_side(quotes, current, snap), "match_id", "left")
             .join(weather_side(weather), "match_id", "left")
             .join(xg_side(stats), "match_id", "left")
             .join(officials_side(officials), "match_id", "left")

@@ -16,8 +16,10 @@ from matchcast.sources.feeds import read_feed, read_feed_or_empty
 from matchcast.sources.tables import write_parquet
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table as a lazy plan (nothing written); fails when fixtures are missing or empty."""
+def features(spark: SparkSession, data_dir: str, snap: DataFrame | None = None) -> DataFrame:
+    """The feature table as a lazy plan (nothing written); fails when fixtures are missing or empty.
+
+    ``snap`` reuses an odds snapshot the caller already built from the same feeds."""
     fixtures = read_feed(spark, data_dir, "fixtures")
     if fixtures.isEmpty():
         raise ValueError("the fixtures feed is empty: nothing to build features for")
@@ -26,7 +28,7 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     side = {n: read_feed_or_empty(spark, data_dir, n)
             for n in ("odds_quotes", "weather_obs", "match_stats", "officials", "squad_ratings")}
     return FT.feature_table(cur_fx, side["odds_quotes"], side["weather_obs"], side["match_stats"],
-                            side["officials"], side["squad_ratings"])
+                            side["officials"], side["squad_ratings"], snap)
 
 
 def written_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,8 +98,8 @@ def _market(spark: SparkSession, data_dir: str):
     return cur, snap, O.market_probabilities(snap)
 
 
-def _gap_ev(spark: SparkSession, data_dir: str, models: list[str] | None = None) -> DataFrame:
-    cur, snap, mkt = _market(spark, data_dir)
+def _gap_ev(spark: SparkSession, data_dir: str, models: list[str] | None = None, market=None) -> DataFrame:
+    cur, snap, mkt = market or _market(spark, data_dir)
     used = used_forecasts(read_feed(spark, data_dir, "forecasts"), cur, labelled=False, models=models)
     return A.gap_and_ev(used, mkt, snap)
 
@@ -126,18 +126,18 @@ GAP_AND_EV_SQL = GAP_EV_SQL + "\nSELECT model_id, match_id, selection, odds, mp,
 CONFIDENCE_COLUMNS = ["odds_1_last", "odds_x_last", "odds_2_last", "home_overall_rating", "away_overall_rating"]
 
 
-def _missing_share(spark: SparkSession, data_dir: str) -> float:
+def _missing_share(spark: SparkSession, data_dir: str, snap: DataFrame | None = None) -> float:
     from matchcast.operators.features import missing
-    feat = features(spark, data_dir)
+    feat = features(spark, data_dir, snap)
     types = {f.name: f.dataType for f in feat.schema.fields}
     row = feat.agg(F.count(F.lit(1)).alias("n"),
                    reduce(add, [F.count_if(missing(c, types[c])) for c in CONFIDENCE_COLUMNS]).alias("m")).first()
     return row["m"] / (row["n"] * len(CONFIDENCE_COLUMNS)) if row["n"] else 1.0
 
 
-def _confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def _confidence(spark: SparkSession, data_dir: str, snap: DataFrame | None = None) -> DataFrame:
     ece = M.calibration_summary(scored(spark, data_dir), ["model_id"]).select("model_id", "ece")
-    return A.confidence(ece, _missing_share(spark, data_dir))
+    return A.confidence(ece, _missing_share(spark, data_dir, snap))
 
 
 def confidence_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +146,9 @@ def confidence_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top(spark: SparkSession, data_dir: str) -> DataFrame:
-    conf = _confidence(spark, data_dir)
-    surv = A.surviving_candidates(_gap_ev(spark, data_dir), conf)
+    market = _market(spark, data_dir)
+    conf = _confidence(spark, data_dir, market[1])
+    surv = A.surviving_candidates(_gap_ev(spark, data_dir, market=market), conf)
     top = A.top_k(surv, ["model_id", "week_start"])
     return top.select("model_id", "week_start", "rank", "match_id", "kickoff_utc", "selection", "odds", "mp", "mip",
                       "gap", "ev", "confidence", A.card_notes().alias("notes"))
@@ -162,8 +163,9 @@ def weekly_anomaly_cards(spark: SparkSession, data_dir: str, run_id: str = "card
                          run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Ensemble anomaly cards per league and week, cut back (THROTTLE: rank 1 at 0.25 stake) or stopped
     (HALT) by the calibration gate; each league-week decision is audited and the cards are written."""
-    conf = _confidence(spark, data_dir).where(F.col("model_id") == GATE_MODEL)
-    surv = A.surviving_candidates(_gap_ev(spark, data_dir, [GATE_MODEL]), conf)
+    market = _market(spark, data_dir)
+    conf = _confidence(spark, data_dir, market[1]).where(F.col("model_id") == GATE_MODEL)
+    surv = A.surviving_candidates(_gap_ev(spark, data_dir, [GATE_MODEL], market=market), conf)
     ranked = A.top_k(surv, ["league_code", "week_start"])
     gate = _gate(spark, data_dir)
     kept = F.lit(0)

@@ -115,3 +115,12 @@ def test_new_keys_follow_the_largest(spark):
     rows = number_new_keys(target, batch, n_partitions=3).collect()
     got = sorted((r["fixture_date_utc"].day, r["home_team_id"], r["match_id"]) for r in rows)
     assert got == [(1, 1, 10), (1, 2, 11), (2, 3, 12), (3, 1, 13)]
+
+
+def test_rolling_drift_blocks_with_halo_match_reference(spark):
+    from matchcast.plans import monitoring
+    from matchcast.plans.common import scored
+    from tests.conftest import assert_matches_sql, data_root
+    d = f"{data_root()}/sf0.01"
+    small_blocks = monitoring.rolling_drift(scored(spark, d), block=250)
+    assert_matches_sql(small_blocks, monitoring.ROLLING_CALIBRATION_DRIFT_SQL, d)

@@ -124,3 +124,18 @@ def test_rolling_drift_blocks_with_halo_match_reference(spark):
     d = f"{data_root()}/sf0.01"
     small_blocks = monitoring.rolling_drift(scored(spark, d), block=250)
     assert_matches_sql(small_blocks, monitoring.ROLLING_CALIBRATION_DRIFT_SQL, d)
+
+
+def test_open_positions_match_brute_force(spark):
+    from matchcast.operators.bets import open_positions_at_placement
+    t0 = dt.datetime(2025, 3, 3, 10, 0)
+    h = dt.timedelta(hours=1)
+    # made-up bets of two accounts across a week boundary: ties, an instant settlement, open positions
+    bets = [(1, 7, t0, t0 + 5 * h), (2, 7, t0, None), (3, 7, t0 + 5 * h, t0 + 6 * h), (4, 7, t0 + 2 * h, t0 + 2 * h),
+            (5, 7, t0 + 7 * 24 * h, None), (6, 8, t0 + h, t0 + 3 * h), (7, 8, t0 + 2 * h, None),
+            (8, 7, t0 + 5 * h, t0 + 200 * h)]
+    df = spark.createDataFrame(bets, "bet_id bigint, account_id bigint, placed_at timestamp_ntz, settled_at timestamp_ntz")
+    got = {r["bet_id"]: r["concurrent"] for r in open_positions_at_placement(df).collect()}
+    for b, acc, placed, _ in bets:
+        want = sum(1 for _, a2, p2, s2 in bets if a2 == acc and p2 <= placed and (s2 is None or s2 > placed))
+        assert got[b] == want, (b, got[b], want)

@@ -139,3 +139,11 @@ def test_open_positions_match_brute_force(spark):
     for b, acc, placed, _ in bets:
         want = sum(1 for _, a2, p2, s2 in bets if a2 == acc and p2 <= placed and (s2 is None or s2 > placed))
         assert got[b] == want, (b, got[b], want)
+
+
+def test_new_keys_start_at_one_for_an_empty_target(spark):
+    target = spark.createDataFrame([], "match_id bigint")
+    batch = spark.createDataFrame([(dt.datetime(2025, 1, d), 1, 2) for d in (5, 2, 9)],
+                                  "fixture_date_utc timestamp_ntz, home_team_id bigint, away_team_id bigint")
+    got = sorted((r["fixture_date_utc"].day, r["match_id"]) for r in number_new_keys(target, batch).collect())
+    assert got == [(2, 1), (5, 2), (9, 3)]

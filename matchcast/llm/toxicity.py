@@ -7,6 +7,7 @@ block bounds the cosines there, so blocks that can't hold a nearest example are
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,12 +23,9 @@ _PUNCTUATION = bytes(32 if b < 128 and not chr(b).isalnum() else b for b in rang
 BLOCK = 64
 
 
-def terms_of(text: str) -> dict[bytes, int]:
-    """Lower-case words and how often each occurs; ASCII punctuation separates words."""
-    counts: dict[bytes, int] = {}
-    for word in text.lower().encode("utf-8", "replace").translate(_PUNCTUATION).split():
-        counts[word] = counts.get(word, 0) + 1
-    return counts
+def words_of(text: str) -> list[bytes]:
+    """Lower-case words; ASCII punctuation separates them."""
+    return text.lower().encode("utf-8", "replace").translate(_PUNCTUATION).split()
 
 
 @dataclass
@@ -54,15 +52,16 @@ class ExampleIndex:
             _, _, block, most = self.postings[t]
             bounds[block] += w * most
         cosines = np.zeros(len(self.labels))
-        order, done, least = np.argsort(-bounds, kind="stable"), np.zeros(blocks, bool), -1.0
+        order, least = np.argsort(-bounds, kind="stable"), -1.0
         for start in range(0, blocks, 8):
             some = order[start : start + 8]
             if bounds[some[0]] + 1e-9 < least or bounds[some[0]] <= 0:
                 break
-            done[some] = True
+            current = np.zeros(blocks, bool)
+            current[some] = True
             for t, w in query.items():
                 rows, weights, _, _ = self.postings[t]
-                here = np.isin(rows // BLOCK, some) if len(rows) > BLOCK else np.isin(rows // BLOCK, some, kind="sort")
+                here = current[rows // BLOCK]
                 cosines[rows[here]] += w * weights[here]
             if len(cosines) >= k:
                 least = np.partition(cosines, -k)[-k]
@@ -72,11 +71,11 @@ class ExampleIndex:
 
     def score(self, text: str, k: int) -> tuple[float, list[int], int]:
         """Probability of the toxic label, the ids of the nearest examples and the number of terms used."""
-        found = {t: n for w, n in terms_of(text).items() if (t := xxhash.xxh3_64_intdigest(w)) in self.idf}
+        found = {t: n for w, n in Counter(words_of(text)).items() if (t := xxhash.xxh3_64_intdigest(w)) in self.idf}
         if not found:
             return self.base, [], 0
         rows, cosines = self.nearest(self.vector(found), k)
-        votes = cosines**2
+        votes = (cosines / cosines[0]) ** 2
         score = (votes @ self.labels[rows] + self.prior) / (votes.sum() + 1)
         return float(min(max(score, 0.0), 1.0)), self.example_ids[rows[:5]].tolist(), len(found)
 
@@ -85,7 +84,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = 1500, leas
     """Index examples from ``docs`` (doc_id, text) with the labels of ``labels`` (doc_id, toxic).
 
     ``per_class`` bounds the fit: about that many toxic and as many other documents are used, chosen by a hash of the id.
-    Terms count if at least ``least_examples`` examples hold them and toxic examples hold them clearly more or less often.
+    Terms count if they follow at least ``least_examples`` different words and clearly tell toxic from other examples.
     A document with several labels is toxic if one of them says so.  Null labels and ids are left out.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -93,26 +92,33 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = 1500, leas
     share = F.when(F.col("toxic") == 1, per_class / max(sizes.get(1, 0), 1)).otherwise(per_class / max(sizes.get(0, 0), 1))
     drawn = known.where("toxic in (0, 1)").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share)
 
+    def hashed(word: bytes) -> int:
+        h = xxhash.xxh3_64_intdigest(word)
+        return h - (h >> 63 << 64)
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = [(doc, toxic, xxhash.xxh3_64_intdigest(w), n)
-                    for doc, toxic, text in zip(*(b.column(c).to_pylist() for c in ("doc_id", "toxic", "text")))
-                    for w, n in terms_of(text or "").items()]
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()),
-                                   pa.array(np.array(columns[2], np.uint64).view(np.int64)), pa.array(columns[3], pa.int64())],
-                                  ["doc_id", "toxic", "term", "n"])
+            rows = []
+            for doc, toxic, text in zip(*(b.column(c).to_pylist() for c in ("doc_id", "toxic", "text"))):
+                words = words_of(text or "")
+                before = dict(zip(words[::-1], [*words[-2::-1], b""]))
+                rows += [(doc, toxic, hashed(w), n, hashed(before[w])) for w, n in Counter(words).items()]
+            doc, toxic, term, n, before = np.array(rows, np.int64).reshape(-1, 5).T
+            yield pa.record_batch([pa.array(doc), pa.array(toxic.astype(np.int32)), pa.array(term), pa.array(n), pa.array(before)],
+                                  ["doc_id", "toxic", "term", "n", "before"])
 
     # At most about twice per_class ids, so they fit into every executor.
     examples = docs.select(doc_key().alias("doc_id"), "text").join(F.broadcast(drawn.select(F.col("doc_id").cast("long"), "toxic")), "doc_id")
-    terms = examples.mapInArrow(counted, "doc_id bigint, toxic int, term bigint, n bigint")
+    terms = examples.mapInArrow(counted, "doc_id bigint, toxic int, term bigint, n bigint, before bigint")
     toxic_n, other_n = min(per_class, sizes.get(1, 0)) or 1, min(per_class, sizes.get(0, 0)) or 1
     p, q = F.col("toxic_docs") / toxic_n, F.col("other_docs") / other_n
-    telling = (terms.groupBy("term").agg(F.sum("toxic").alias("toxic_docs"), F.sum(1 - F.col("toxic")).alias("other_docs"))
+    # Words of a text that was copied many times always follow the same word; they count once.
+    telling = (terms.groupBy("term", "before").agg(F.max("toxic").alias("toxic"), F.max(1 - F.col("toxic")).alias("other"))
+               .groupBy("term").agg(F.sum("toxic").alias("toxic_docs"), F.sum("other").alias("other_docs"))
                .where(F.col("toxic_docs") + F.col("other_docs") >= least_examples)
-               .where(F.abs(p - q) > 3.5 * F.sqrt((p + q) / 2 * (1 / toxic_n + 1 / other_n)) * F.when(p > q, 0.5).otherwise(1.0))
+               .where(F.abs(p - q) > 3.5 * F.sqrt((p + q) / 2 * (1 / toxic_n + 1 / other_n)))
                .where((p > 4 * q) | (q > 4 * p)))
-    rows = terms.join(telling.select("term"), "term").collect()
+    rows = terms.join(telling.select("term"), "term").select("doc_id", "term", "n").collect()
     members = sorted((r.doc_id, r.toxic) for r in drawn.collect())
 
     place = {doc: i for i, (doc, _) in enumerate(members)}

@@ -18,23 +18,7 @@ from pyspark.sql.types import StringType
 from matchcast.llm.common import mixed, utf8, word_hashes
 
 PLACES = 64
-_LEVELS = 1 << 16
-
-
-def _gamma_quantiles() -> np.ndarray:
-    """Quantiles of Gamma(2, 1), whose distribution function is 1 - (1 + x) exp(-x), by bisection."""
-    p = (np.arange(_LEVELS) + 0.5) / _LEVELS
-    low, high = np.zeros(_LEVELS), np.full(_LEVELS, 50.0)
-    for _ in range(60):
-        middle = (low + high) / 2
-        below = 1 - (1 + middle) * np.exp(-middle) < p
-        low, high = np.where(below, middle, low), np.where(below, high, middle)
-    return low
-
-
-_GAMMA = _gamma_quantiles().astype(np.float32)
-_LOG_GAMMA = np.log(_GAMMA)
-_PLACE_KEYS = mixed(np.arange(1, PLACES + 1, dtype=np.uint64))
+_KEYS = mixed(np.arange(1, 3 * PLACES + 1, dtype=np.uint64)).astype(np.uint32).reshape(3, PLACES, 1)
 
 
 def weighted_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -44,25 +28,46 @@ def weighted_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(pairs, return_counts=True)
 
 
+def _draws(terms: np.ndarray, which: int) -> np.ndarray:
+    """A uniform 32-bit number for each place and term."""
+    x = (terms >> np.uint64(32)).astype(np.uint32)[None, :] ^ _KEYS[which]
+    x *= np.uint32(0x7FEB352D)
+    x ^= x >> np.uint32(15)
+    x *= np.uint32(0x846CA68B)
+    return x ^ x >> np.uint32(16)
+
+
+def _exponential(x: np.ndarray) -> np.ndarray:
+    return -np.log1p(-(x + 0.5) / 2**32)
+
+
 def weighted_samples(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """16 bits of the sampled (term, level) in each place; all zero if there is no term."""
-    best = np.full(PLACES, np.inf, np.float32)
-    out = np.zeros(PLACES, np.uint64)
-    logs = np.log(weights.astype(np.float32))
-    for start in range(0, len(terms), 256):
-        t, log_weight = terms[start : start + 256], logs[start : start + 256]
-        draw = mixed(t[None, :] ^ _PLACE_KEYS[:, None])
-        r = _GAMMA[draw & np.uint64(_LEVELS - 1)]
-        log_c = _LOG_GAMMA[draw >> np.uint64(16) & np.uint64(_LEVELS - 1)]
-        beta = (draw >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-        level = np.floor(log_weight / r + beta)
-        value = log_c - r * (level - beta) - r
+    """16 bits of the sampled (term, level) in each place; all zero if there is no term.
+
+    The method draws r and c from Gamma(2, 1) and beta from 0 to 1 for each term and place.  They are made here of three
+    exponential draws, of which the first alone decides for terms of weight 1.
+    """
+    best, out, places = np.full(PLACES, np.inf), np.zeros(PLACES, np.uint64), np.arange(PLACES)
+
+    def offer(value: np.ndarray, sample: np.ndarray) -> None:
+        better = value < best
+        best[better], out[better] = value[better], mixed(sample)[better]
+
+    once, often, logs = terms[weights == 1], terms[weights > 1], np.log(weights[weights > 1])
+    for start in range(0, len(once), 512):
+        t = once[start : start + 512]
+        x = _draws(t, 0)
+        at = x.argmin(axis=1)
+        offer(_exponential(x[places, at]), t[at])
+    for start in range(0, len(often), 512):
+        t = often[start : start + 512]
+        first, second, third = (_exponential(_draws(t, i)) for i in range(3))
+        rest = np.log1p(second / first)
+        r = rest + third
+        level = np.floor((logs[None, start : start + 512] + third) / r)
+        value = (first + second) * np.exp(third - r * (level + 1))
         at = value.argmin(axis=1)
-        rows = np.arange(PLACES)
-        better = value[rows, at] < best
-        best[better] = value[rows, at][better]
-        chosen = mixed(t[at] + level[rows, at].astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        out[better] = chosen[better]
+        offer(value[places, at], t[at] + level[places, at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     return (out >> np.uint64(48)).astype(">u2")
 
 

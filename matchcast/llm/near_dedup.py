@@ -47,7 +47,7 @@ def odd_sketch(low: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def most_differing_bits(similarity: float, spread: float = 4.5) -> int:
+def most_differing_bits(similarity: float, spread: float = 4.0) -> int:
     """Bits in which the sketches of documents this similar differ at most, ``spread`` standard deviations of the samples allowed."""
     least = max(0.0, similarity - spread * math.sqrt(similarity * (1 - similarity) / SAMPLES))
     bits = 64 * SKETCH_WORDS
@@ -112,6 +112,25 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(made, "doc_id bigint, shingles binary")
 
 
+def _crossing(members: DataFrame, sketches: DataFrame, links: DataFrame, limit: int) -> DataFrame:
+    """Pairs (a, b, bits) of one band that are in different components so far and whose sketches are alike.
+
+    Of the band's greatest component only pairs with other members are made, never those within it.
+    """
+    placed = (members.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")).join(sketches, "doc_id"))
+    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.mode("component", True).alias("main")).where("low <> high")
+    placed = placed.join(split.select("band", "main"), "band")
+    minor = placed.where("component <> main").select(
+        "band", F.col("doc_id").alias("a"), F.col("component").alias("from"), F.col("sketch").alias("sketch_a"))
+    other = placed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("to"), F.col("sketch").alias("sketch_b"), "main")
+    bits = _differing("sketch_a", "sketch_b")
+    return (minor.join(other, "band")
+            .where((F.col("from") != F.col("to")) & ((F.col("to") == F.col("main")) | (F.col("a") < F.col("b"))) & (bits <= limit))
+            .select("a", "b", bits.alias("bits")).distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept and copies.
 
@@ -141,22 +160,10 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
                .select("a", "b", _differing("sketch_a", "sketch_b").alias("bits")).where(F.col("bits") <= limit))
     nearest = starred.groupBy("a").agg(F.min(F.struct("bits", "b"))["b"].alias("b"))
     links = stored(_confirmed(nearest, sets), "near-links")
-    first = connected_components(links)
-
-    # What is left: members of one band that are in different components.
-    placed = (members.join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")).join(sketches, "doc_id"))
-    mixed_bands = placed.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component", True).alias("main")).where("low <> high")
-    placed = placed.join(mixed_bands.select("band", "main"), "band")
-    minor = placed.where("component <> main").select(
-        "band", F.col("doc_id").alias("a"), F.col("component").alias("from"), F.col("sketch").alias("sketch_a"))
-    other = placed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("to"), F.col("sketch").alias("sketch_b"), "main")
-    crossing = (minor.join(other, "band")
-                .where((F.col("from") != F.col("to")) & ((F.col("to") == F.col("main")) | (F.col("a") < F.col("b")))
-                       & (_differing("sketch_a", "sketch_b") <= limit))
-                .select("a", "b").distinct())
-    links = links.unionByName(_confirmed(crossing, sets))
+    # The most similar document in another component first, as it usually settles the matter; then all that are left.
+    closest = _crossing(members, sketches, links, limit).groupBy("a").agg(F.min(F.struct("bits", "b"))["b"].alias("b"))
+    links = stored(links.unionByName(_confirmed(closest, sets)), "near-links")
+    links = links.unionByName(_confirmed(_crossing(members, sketches, links, limit), sets))
     found = connected_components(links)
 
     whole = (classes.join(found.withColumnRenamed("node", "leader"), "leader", "left")

@@ -91,7 +91,7 @@ def _runs(mask_change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return heads, np.append(heads[1:], len(mask_change))
 
 
-def repeated_spans(docs: DataFrame, group_rows: int = 20_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, group_rows: int = 50_000) -> DataFrame:
     """(doc, text_hash, spans): byte ranges of each text that repeat an earlier string of ``WIDTH`` bytes.
 
     Windows are ranked by doc_id, then by a hash of the text for texts that share an id, then by offset.
@@ -109,36 +109,38 @@ def repeated_spans(docs: DataFrame, group_rows: int = 20_000) -> DataFrame:
 
     texts = docs.select(doc_key().alias("doc"), "text")
     holders = F.count("*").over(Window.partitionBy("gram"))
-    shared = (texts.mapInArrow(grams, "doc bigint, gram bigint, twice boolean").withColumn("n", holders)
+    shared = stored(texts.mapInArrow(grams, "doc bigint, gram bigint, twice boolean").withColumn("n", holders)
               .where("n > 1 or twice").groupBy("doc")
               .agg(F.collect_set(F.when(F.col("n") <= group_rows, F.col("gram"))).alias("grams"),
-                   F.collect_set(F.when(F.col("n") > group_rows, F.col("gram"))).alias("hot")))
+                   F.collect_set(F.when(F.col("n") > group_rows, F.col("gram"))).alias("hot")), "shared-grams")
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["gram", "second", "doc", "text_hash", "start", "bytes"]
         for b in batches:
-            columns: list[list] = [[] for _ in names]
-
-            def add(*row: object) -> None:
-                for column, value in zip(columns, row):
-                    column.append(value)
-
-            for doc, mark, text, some, hot in zip(*(b.column(c).to_pylist() for c in ("doc", "text_hash")), utf8(b.column("text")),
-                                                  b.column("grams").to_pylist(), b.column("hot").to_pylist()):
-                if len(text) < WIDTH:
-                    continue
-                least = window_grams(np.frombuffer(text, np.uint8))[1].view(np.int64)
-                heads, ends = _runs(np.append(True, least[1:] != least[:-1]))
-                for i in np.flatnonzero(np.isin(least[heads], some)):
-                    add(int(least[heads[i]]), 0, doc, mark, int(heads[i]), text[heads[i] : ends[i] + WIDTH - 1])
-                for s in np.flatnonzero(np.isin(least, hot)) if hot else ():
-                    h = xxhash.xxh3_128_intdigest(text[s : s + WIDTH])
-                    add((h >> 64) - (h >> 127 << 64), (h & 2**64 - 1) - ((h >> 63 & 1) << 64), doc, mark, int(s), None)
+            rows = []
+            for doc, mark, text, some in zip(b.column("doc").to_pylist(), b.column("text_hash").to_pylist(), utf8(b.column("text")),
+                                             b.column("grams").to_pylist()):
+                if len(text) >= WIDTH:
+                    least = window_grams(np.frombuffer(text, np.uint8))[1].view(np.int64)
+                    heads, ends = _runs(np.append(True, least[1:] != least[:-1]))
+                    for i in np.flatnonzero(np.isin(least[heads], some)):
+                        rows.append((int(least[heads[i]]), doc, mark, int(heads[i]), text[heads[i] : ends[i] + WIDTH - 1]))
+            columns = list(zip(*rows)) or [()] * 5
+            names = ["gram", "doc", "text_hash", "start", "bytes"]
             yield pa.record_batch([pa.array(c, pa.binary() if n == "bytes" else pa.int64()) for c, n in zip(columns, names)], names)
 
-    marked = texts.withColumn("text_hash", F.xxhash64("text"))
-    dealt = stored(marked.join(shared, "doc").mapInArrow(
-        suffixes, "gram bigint, second bigint, doc bigint, text_hash bigint, start bigint, bytes binary"), "suffixes")
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            rows = []
+            for doc, mark, text, some in zip(b.column("doc").to_pylist(), b.column("text_hash").to_pylist(), utf8(b.column("text")),
+                                             b.column("hot").to_pylist()):
+                if len(text) >= WIDTH:
+                    least = window_grams(np.frombuffer(text, np.uint8))[1].view(np.int64)
+                    rows += [(xxhash.xxh3_128_digest(text[s : s + WIDTH]), doc, mark, int(s)) for s in np.flatnonzero(np.isin(least, some))]
+            columns = list(zip(*rows)) or [()] * 4
+            names = ["digest", "doc", "text_hash", "start"]
+            yield pa.record_batch([pa.array(c, pa.binary() if n == "digest" else pa.int64()) for c, n in zip(columns, names)], names)
+
+    marked = texts.withColumn("text_hash", F.xxhash64("text")).join(shared, "doc")
 
     def ranges(table: pa.Table) -> pa.RecordBatch:
         doc, mark, start, gram = (table.column(c).to_numpy() for c in ("doc", "text_hash", "start", "gram"))
@@ -173,14 +175,16 @@ def repeated_spans(docs: DataFrame, group_rows: int = 20_000) -> DataFrame:
         if sum(x.num_rows for x in waiting):
             yield ranges(pa.Table.from_batches(waiting))
 
-    spans = "doc bigint, text_hash bigint, start bigint, end bigint"
     ranked = ["doc", "text_hash", "start"]
-    cold = (dealt.where("bytes is not null").repartition("gram").sortWithinPartitions("gram", *ranked)
-            .mapInArrow(sorted_suffixes, spans))
-    place = F.dense_rank().over(Window.partitionBy("gram", "second").orderBy(*ranked))
-    hot = (dealt.where("bytes is null").withColumn("place", place).where("place > 1")
-           .select(*ranked, (F.col("start") + WIDTH).alias("end")))
-    return cold.unionByName(hot).groupBy("doc", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    found = (marked.mapInArrow(suffixes, "gram bigint, doc bigint, text_hash bigint, start bigint, bytes binary")
+             .repartition("gram").sortWithinPartitions("gram", *ranked)
+             .mapInArrow(sorted_suffixes, "doc bigint, text_hash bigint, start bigint, end bigint"))
+    if shared.where(F.size("hot") > 0).limit(1).count():
+        place = F.dense_rank().over(Window.partitionBy("digest").orderBy(*ranked))
+        hot = (marked.where(F.size("hot") > 0).mapInArrow(windows, "digest binary, doc bigint, text_hash bigint, start bigint")
+               .withColumn("place", place).where("place > 1").select(*ranked, (F.col("start") + WIDTH).alias("end")))
+        found = found.unionByName(hot)
+    return found.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:

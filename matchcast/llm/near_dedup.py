@@ -26,7 +26,7 @@ SAMPLES, BANDS, BAND_ROWS, SKETCH_WORDS = 256, 32, 4, 16
 SHARE = (3, 4)
 _FACTORS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = mixed(np.arange(1001, SAMPLES + 1001, dtype=np.uint64)).astype(np.uint32)
-SIGNATURES = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>, bands array<bigint>"
+SIGNATURES = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>, parity array<bigint>, bands array<bigint>"
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -47,6 +47,12 @@ def odd_sketch(low: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def set_parity(shingles: np.ndarray) -> np.ndarray:
+    """Odd sketch of the whole shingle set.  Each shingle that only one of two sets has changes one bit at most."""
+    odd = np.bincount((shingles % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def most_differing_bits(similarity: float, spread: float = 4.0) -> int:
     """Bits in which the sketches of documents this similar differ at most, ``spread`` standard deviations of the samples allowed."""
     least = max(0.0, similarity - spread * math.sqrt(similarity * (1 - similarity) / SAMPLES))
@@ -61,7 +67,7 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sizes, digests, sketches, bands = [], [], [], []
+            sizes, digests, sketches, parities, bands = [], [], [], [], []
             for text in utf8(b.column("text")):
                 shingles = shingle_set(text, words)
                 sizes.append(len(shingles))
@@ -70,13 +76,16 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
                     low = minima(shingles)
                     rows = low[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
                     sketches.append(odd_sketch(low))
+                    parities.append(set_parity(shingles))
                     bands.append(mixed((rows * turn).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
                 else:
                     sketches.append(None)
+                    parities.append(None)
                     bands.append(None)
             yield pa.record_batch([b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                                   pa.array(sketches, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
-                                  ["doc_id", "n_shingles", "digest", "sketch", "bands"])
+                                   pa.array(sketches, pa.list_(pa.int64())), pa.array(parities, pa.list_(pa.int64())),
+                                   pa.array(bands, pa.list_(pa.int64()))],
+                                  ["doc_id", "n_shingles", "digest", "sketch", "parity", "bands"])
 
     return docs.select(doc_key().alias("doc_id"), "text").mapInArrow(signed, SIGNATURES)
 
@@ -86,6 +95,16 @@ def _differing(a: str, b: str) -> Column:
     return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)), F.lit(0))
 
 
+def _may_link(limit: int) -> Column:
+    """Whether the sketches of ``marks_a`` and ``marks_b`` allow a link.
+
+    Sets as similar as required differ in at most a seventh of their summed sizes, and in no more bits of parity.
+    """
+    sizes = F.col("marks_a.n_shingles") + F.col("marks_b.n_shingles")
+    most = sizes * (SHARE[1] - SHARE[0]) / (SHARE[1] + SHARE[0])
+    return (_differing("marks_a.sketch", "marks_b.sketch") <= limit) & (_differing("marks_a.parity", "marks_b.parity") <= most)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,11 +142,11 @@ def _crossing(members: DataFrame, sketches: DataFrame, links: DataFrame, limit:
                                        F.mode("component", True).alias("main")).where("low <> high")
     placed = placed.join(split.select("band", "main"), "band")
     minor = placed.where("component <> main").select(
-        "band", F.col("doc_id").alias("a"), F.col("component").alias("from"), F.col("sketch").alias("sketch_a"))
-    other = placed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("to"), F.col("sketch").alias("sketch_b"), "main")
-    bits = _differing("sketch_a", "sketch_b")
+        "band", F.col("doc_id").alias("a"), F.col("component").alias("from"), F.col("marks").alias("marks_a"))
+    other = placed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("to"), F.col("marks").alias("marks_b"), "main")
+    bits = _differing("marks_a.sketch", "marks_b.sketch")
     return (minor.join(other, "band")
-            .where((F.col("from") != F.col("to")) & ((F.col("to") == F.col("main")) | (F.col("a") < F.col("b"))) & (bits <= limit))
+            .where((F.col("from") != F.col("to")) & ((F.col("to") == F.col("main")) | (F.col("a") < F.col("b"))) & _may_link(limit))
             .select("a", "b", bits.alias("bits")).distinct())
 
 
@@ -143,7 +162,7 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("leader"), F.count("*").alias("copies"))
     leaders = stored(signed.where("n_shingles > 0").join(classes.select("digest", F.col("leader").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-                     .groupBy("doc_id").agg(F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "leaders")
+                     .groupBy("doc_id").agg(F.first(F.struct("n_shingles", "sketch", "parity")).alias("marks"), F.first("bands").alias("bands")), "leaders")
 
     # A band's members are compared with the member whose hash is least, under one of four orders.
     banded = leaders.select("doc_id", F.posexplode("bands").alias("order", "band"))
@@ -152,12 +171,12 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     members = stored(banded.join(heads, "band").select("band", "doc_id", "head"), "band-members")
     sets = stored(_sets(docs, members.select("doc_id").distinct(), words).dropDuplicates(["doc_id"]), "shingle-sets")
 
-    sketches = leaders.select("doc_id", "sketch")
+    sketches = leaders.select("doc_id", "marks")
     limit = most_differing_bits(SHARE[0] / SHARE[1])
     starred = (members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
-               .join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-               .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-               .select("a", "b", _differing("sketch_a", "sketch_b").alias("bits")).where(F.col("bits") <= limit))
+               .join(sketches.select(F.col("doc_id").alias("a"), F.col("marks").alias("marks_a")), "a")
+               .join(sketches.select(F.col("doc_id").alias("b"), F.col("marks").alias("marks_b")), "b")
+               .where(_may_link(limit)).select("a", "b", _differing("marks_a.sketch", "marks_b.sketch").alias("bits")))
     nearest = starred.groupBy("a").agg(F.min(F.struct("bits", "b"))["b"].alias("b"))
     links = stored(_confirmed(nearest, sets), "near-links")
     # The most similar document in another component first, as it usually settles the matter; then all that are left.

@@ -106,7 +106,7 @@ def readable(spark: SparkSession, loader):
     """Run a loader; return (DataFrame, None) or (None, error text) when the source cannot be read."""
     try:
         df = loader()
-        df.schema
+        df.count()  # opens every file's footer, so a corrupt file is found here
         return df, None
     except Exception as err:
         return None, str(err)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,8 +182,11 @@ def require_preflight(feat: DataFrame) -> DataFrame:
 
 
 def xg_preflight_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness gate on the expected-goals and shots columns of the feature table."""
-    return xg_preflight(features(spark, data_dir))
+    """Completeness gate on the expected-goals and shots columns of the feature table; FAIL if it cannot be read."""
+    try:
+        return xg_preflight(features(spark, data_dir))
+    except (PySparkException, Py4JJavaError):
+        return spark.createDataFrame([(0, None, [], "FAIL")], "n_columns int, max_null_rate double, all_null_columns array<string>, status string")
 
 
 _XG_CHECKED = sorted(c for c in FEATURE_NUMERIC if c.startswith(XG_PREFIXES))

@@ -129,6 +129,12 @@ SELECT forecast_id,
 FROM r"""
 
 
+def _written_confusion(picks: DataFrame) -> DataFrame:
+    """Write each model's pick confusion matrix, all nine cells, and return it."""
+    counts = M.confusion_counts(picks, ["model_id"], truth="truth", predicted="pick_label")
+    return write_parquet(M.confusion_long(counts, ["model_id"]), new_output_path(picks.sparkSession, "picks_confusion"))
+
+
 def _picks_report(picks: DataFrame) -> DataFrame:
     counts = M.confusion_counts(picks, ["model_id"], truth="truth", predicted="pick_label")
     f1 = M.macro_f1(counts, ["model_id"])
@@ -142,8 +148,13 @@ def _picks_report(picks: DataFrame) -> DataFrame:
 
 
 def picks_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model: accuracy and macro F1 of the draw-rule picks against the truth, and draw counts."""
-    return _picks_report(with_draw_rule(scored(spark, data_dir)))
+    """Per model: accuracy and macro F1 of the draw-rule picks against the truth, and draw counts.
+
+    The confusion matrix behind them is written to the shared output folder.
+    """
+    picks = with_draw_rule(scored(spark, data_dir))
+    _written_confusion(picks)
+    return _picks_report(picks)
 
 
 PICKS_REPORT_SQL = "WITH " + _DRAW_RULE_SQL + """,
@@ -174,6 +185,7 @@ def make_picks_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "pick_label", "pick_conf")
     written = write_parquet(picks, new_output_path(spark, "picks"))
     report_in = written.withColumnRenamed("y_true_label", "truth")
+    _written_confusion(report_in)
     write_json_records(_picks_report(report_in), new_output_path(spark, "picks_report"))
     return written
 

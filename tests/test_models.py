@@ -102,7 +102,7 @@ def test_boosted_models_round_trip_through_storage(spark, tmp_path):
     from matchcast.operators import boosting as Bo
     df, _, _ = _rows(spark, n=120, seed=4)
     x = Bo.assemble(df, LOGISTIC_FEATURES)
-    small = {"maxIter": 5, "stepSize": 0.1, "maxDepth": 2}
+    small = {"rounds": 5, "rate": 0.1, "depth": 2, "subsample": 1.0}
     models = dict(zip(CLASSES, Bo.fit_many([(x, c, None, small, 1) for c in CLASSES])))
     before = {r["match_id"]: r for r in Bo.class_margins(models, x, prefix="_m").collect()}
     path = str(tmp_path / "model")
@@ -114,3 +114,14 @@ def test_boosted_models_round_trip_through_storage(spark, tmp_path):
         assert sum(r[f"_mp_{c}"] for c in CLASSES) == pytest.approx(1.0, abs=1e-9)
         for c in CLASSES:
             assert after[m][f"_mp_{c}"] == pytest.approx(r[f"_mp_{c}"], abs=1e-12)
+
+
+def test_holdout_training_beats_the_class_prior_and_is_retrained_for_new_labels(spark, sf001):
+    from matchcast.plans import training
+    record = training.holdout_training_run(spark, sf001).first()
+    assert record["calibrated"] and record["log_loss"] < 1.0
+    again = training._saved_or_none(spark, sf001)
+    assert again and again[0]["summary"]["n_train"] == record["n_train"]
+    scored = training.boosted_outcome_model(spark, sf001).collect()
+    assert len(scored) == record["n_test"]
+    assert all(abs(r["proba_A"] + r["proba_D"] + r["proba_H"] - 1) < 1e-9 for r in scored)

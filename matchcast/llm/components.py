@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from matchcast.llm.common import stored
 
 
+def _mark(links: DataFrame) -> tuple:
+    """Number of links and a hash of them all; equal marks mean equal sets of links."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first())
+
+
 def connected_components(edges: DataFrame, rounds: int = 50) -> DataFrame:
     """(node, component) for each node of ``edges`` (a, b); the component is the smallest node that can be reached.
 
@@ -17,6 +22,7 @@ def connected_components(edges: DataFrame, rounds: int = 50) -> DataFrame:
     """
     links = stored(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low"))
                    .where("node <> low").distinct(), "links")
+    mark = _mark(links)
     for _ in range(rounds):
         both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
         least = both.groupBy("node").agg(F.min("low").alias("m")).select("node", F.least("node", "m").alias("m"))
@@ -26,9 +32,8 @@ def connected_components(edges: DataFrame, rounds: int = 50) -> DataFrame:
         small = (large.join(floor, "node").select(F.when(F.col("low") == F.col("m"), F.col("node")).otherwise(F.col("low")).alias("node"),
                                                   F.col("m").alias("low")).where("node <> low").distinct())
         after = stored(small, "links")
-        changed = after.join(links, ["node", "low"], "left_anti").limit(1).count() or after.count() != links.count()
-        links = after
-        if not changed:
+        links, before, mark = after, mark, _mark(after)
+        if mark == before:
             break
     else:
         raise RuntimeError(f"components did not settle in {rounds} rounds")

@@ -96,13 +96,14 @@ def _differing(a: str, b: str) -> Column:
 
 
 def _may_link(limit: int) -> Column:
-    """Whether the sketches of ``marks_a`` and ``marks_b`` allow a link.
+    """Whether the sizes and sketches of ``marks_a`` and ``marks_b`` allow a link.
 
-    Sets as similar as required differ in at most a seventh of their summed sizes, and in no more bits of parity.
+    Of two sets as similar as required, the smaller has at least that share of the greater one's size.  They differ in at most
+    a seventh of their summed sizes, and in no more bits of parity.
     """
-    sizes = F.col("marks_a.n_shingles") + F.col("marks_b.n_shingles")
-    most = sizes * (SHARE[1] - SHARE[0]) / (SHARE[1] + SHARE[0])
-    return (_differing("marks_a.sketch", "marks_b.sketch") <= limit) & (_differing("marks_a.parity", "marks_b.parity") <= most)
+    a, b = F.col("marks_a.n_shingles"), F.col("marks_b.n_shingles")
+    most = (a + b) * (SHARE[1] - SHARE[0]) / (SHARE[1] + SHARE[0])
+    return (SHARE[1] * F.least(a, b) >= SHARE[0] * F.greatest(a, b)) & (_differing("marks_a.sketch", "marks_b.sketch") <= limit) & (_differing("marks_a.parity", "marks_b.parity") <= most)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -131,8 +132,18 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(made, "doc_id bigint, shingles binary")
 
 
+def _between(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Of ``pairs`` (a, b, bits), the most similar one between any two components that ``links`` make so far."""
+    found = connected_components(links)
+    for side in ("a", "b"):
+        pairs = (pairs.join(found.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
+                 .withColumn(f"of_{side}", F.coalesce(f"of_{side}", side)))
+    return (pairs.where("of_a <> of_b").groupBy(F.least("of_a", "of_b").alias("low"), F.greatest("of_a", "of_b").alias("high"))
+            .agg(F.min(F.struct("bits", "a", "b")).alias("pair")).select("pair.a", "pair.b"))
+
+
 def _crossing(members: DataFrame, sketches: DataFrame, links: DataFrame, limit: int) -> DataFrame:
-    """Pairs (a, b, bits) of one band that are in different components so far and whose sketches are alike.
+    """Pairs (a, b) of one band that are in different components so far and whose sketches are alike.
 
     Of the band's greatest component only pairs with other members are made, never those within it.
     """
@@ -144,10 +155,9 @@ def _crossing(members: DataFrame, sketches: DataFrame, links: DataFrame, limit:
     minor = placed.where("component <> main").select(
         "band", F.col("doc_id").alias("a"), F.col("component").alias("from"), F.col("marks").alias("marks_a"))
     other = placed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("to"), F.col("marks").alias("marks_b"), "main")
-    bits = _differing("marks_a.sketch", "marks_b.sketch")
     return (minor.join(other, "band")
             .where((F.col("from") != F.col("to")) & ((F.col("to") == F.col("main")) | (F.col("a") < F.col("b"))) & _may_link(limit))
-            .select("a", "b", bits.alias("bits")).distinct())
+            .select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
@@ -173,15 +183,14 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
 
     sketches = leaders.select("doc_id", "marks")
     limit = most_differing_bits(SHARE[0] / SHARE[1])
-    starred = (members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
-               .join(sketches.select(F.col("doc_id").alias("a"), F.col("marks").alias("marks_a")), "a")
-               .join(sketches.select(F.col("doc_id").alias("b"), F.col("marks").alias("marks_b")), "b")
-               .where(_may_link(limit)).select("a", "b", _differing("marks_a.sketch", "marks_b.sketch").alias("bits")))
+    starred = stored(members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
+                     .join(sketches.select(F.col("doc_id").alias("a"), F.col("marks").alias("marks_a")), "a")
+                     .join(sketches.select(F.col("doc_id").alias("b"), F.col("marks").alias("marks_b")), "b")
+                     .where(_may_link(limit)).select("a", "b", _differing("marks_a.sketch", "marks_b.sketch").alias("bits")), "head-pairs")
     nearest = starred.groupBy("a").agg(F.min(F.struct("bits", "b"))["b"].alias("b"))
     links = stored(_confirmed(nearest, sets), "near-links")
-    # The most similar document in another component first, as it usually settles the matter; then all that are left.
-    closest = _crossing(members, sketches, links, limit).groupBy("a").agg(F.min(F.struct("bits", "b"))["b"].alias("b"))
-    links = stored(links.unionByName(_confirmed(closest, sets)), "near-links")
+    # Heads of different components are joined by the most similar pair between them, before members are compared with each other.
+    links = stored(links.unionByName(_confirmed(_between(starred, links), sets)), "near-links")
     links = links.unionByName(_confirmed(_crossing(members, sketches, links, limit), sets))
     found = connected_components(links)
 

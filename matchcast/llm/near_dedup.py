@@ -91,8 +91,12 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
 
 
 def _differing(a: str, b: str) -> Column:
-    """Number of bits in which two sketches differ."""
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    """Number of bits in which two sketches differ.
+
+    One term for each word would make a method that the JVM doesn't compile, and joins on it many times slower.
+    """
+    bits = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
 
 
 def _may_link(limit: int) -> Column:

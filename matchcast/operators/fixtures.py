@@ -65,9 +65,8 @@ def number_new_keys(target: DataFrame, batch: DataFrame, key: str = "match_id",
     for pid, cnt in counts:
         offsets[pid] = running
         running += cnt
-    offset_of = F.lit(0).cast("bigint")
-    for pid, off in offsets.items():
-        offset_of = F.when(F.col("_pid") == pid, F.lit(off).cast("bigint")).otherwise(offset_of)
+    offset_of = batch.sparkSession.createDataFrame(list(offsets.items()), "_pid int, _off bigint")
     local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (staged.withColumn(key, F.lit(base).cast("bigint") + offset_of + local + F.lit(1))
-            .drop("_pid", "_pos"))
+    return (staged.join(F.broadcast(offset_of), "_pid")
+            .withColumn(key, F.lit(base).cast("bigint") + F.col("_off") + local + F.lit(1))
+            .drop("_pid", "_pos", "_off"))

@@ -117,6 +117,21 @@ def test_new_keys_follow_the_largest(spark):
     assert got == [(1, 1, 10), (1, 2, 11), (2, 3, 12), (3, 1, 13)]
 
 
+def test_new_keys_over_many_partitions(spark):
+    target = spark.createDataFrame([(100,)], "match_id bigint")
+    batch = spark.range(900).select(F.col("id").alias("home_team_id"), F.lit(0).alias("away_team_id"),
+                                    F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("fixture_date_utc"))
+    got = number_new_keys(target, batch, n_partitions=600).collect()
+    assert {r["home_team_id"]: r["match_id"] for r in got} == {i: 101 + i for i in range(900)}
+
+
+def test_labels_are_numbered_in_alphabetical_order(spark):
+    df = spark.createDataFrame([(1, "H", "x"), (2, "A", "y"), (3, None, "z"), (4, "D", "x"), (5, "A", "y")], "match_id int, label string, own string")
+    got = S.encode_labels(df)
+    assert got.columns == ["match_id", "label", "own", "label_index", "n_classes"]
+    assert sorted((r["match_id"], r["label_index"], r["n_classes"]) for r in got.collect()) == [(1, 2, 3), (2, 0, 3), (4, 1, 3), (5, 0, 3)]
+
+
 def test_rolling_drift_blocks_with_halo_match_reference(spark):
     from matchcast.plans import monitoring
     from matchcast.plans.common import scored

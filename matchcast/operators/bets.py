@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from matchcast.functions.labels import strip_ws
+from matchcast.operators.odds import ODDS, valid_quote
 
 SELECTIONS = ("1", "X", "2")
 RISK_SINGLE_SHARE = 0.01
@@ -14,6 +15,13 @@ RISK_MAX_CONCURRENT = 8
 RISK_CLUSTER_SHARE = 0.4
 DRAWDOWN_STOP = 0.02
 BANKROLL = 10000.0
+MAX_SLIPPAGE_BPS = 50.0
+
+
+def invalid_bet() -> Column:
+    """No stake above 0, no selection among 1, X and 2 (cleaned before), or cancelled."""
+    return (~F.coalesce(F.col("selection").isin(*SELECTIONS), F.lit(False))
+            | F.col("stake").isNull() | (F.col("stake") <= 0) | F.coalesce(F.col("bet_status") == "cancelled", F.lit(False)))
 
 
 def settle(bets: DataFrame, current: DataFrame) -> DataFrame:
@@ -30,9 +38,7 @@ def settle(bets: DataFrame, current: DataFrame) -> DataFrame:
     played = F.col("_mstatus").isin("FT", "AET") & F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
     outcome_sel = (F.when(F.col("home_goals") > F.col("away_goals"), "1")
                    .when(F.col("home_goals") == F.col("away_goals"), "X").otherwise("2"))
-    result = (F.when(~F.coalesce(F.col("selection").isin(*SELECTIONS), F.lit(False))
-                     | F.col("stake").isNull() | (F.col("stake") <= 0) | (F.col("bet_status") == "cancelled"),
-                     "invalid")
+    result = (F.when(invalid_bet(), "invalid")
               .when(F.col("bet_status") == "open", "open")
               .when((F.col("bet_status") == "void") | F.coalesce(F.col("_mstatus").isin("PST", "CANC"), F.lit(False)),
                     "void")
@@ -60,6 +66,49 @@ def closing_line_value(settled: DataFrame, snap: DataFrame, current: DataFrame)
             .withColumn("meets_target", F.col("avg_clv") >= 1.0))
 
 
+def _minute(ts: str) -> Column:
+    """Minutes since 1970 of a timestamp without time zone, whatever the session's time zone is."""
+    return F.unix_date(F.to_date(ts)) * 1440 + F.hour(ts) * 60 + F.minute(ts)
+
+
+def slippage(bets: DataFrame, quotes: DataFrame, most_bps: float = MAX_SLIPPAGE_BPS) -> DataFrame:
+    """Each valid bet against the market: the match's latest valid quote, of any bookmaker, when the bet was placed.
+
+    ``slippage_bps`` is positive if the bet got a worse price than the market's; ``breach`` marks more than ``most_bps``.
+
+    Quotes are first reduced to the last one of each match and minute.  A running maximum over those minutes gives the quote
+    that stood when a minute began, and only minutes with bets are then read quote by quote.  So bets and quotes are never paired,
+    and a match with a large share of all quotes is dealt out by minute.
+    """
+    placed = (bets.withColumn("selection", F.upper(strip_ws("selection"))).where(~invalid_bet())
+              .select("match_id", F.col("placed_at").alias("t"), _minute("placed_at").alias("minute"),
+                      F.struct("bet_id", "account_id", "selection", "odds_taken").alias("bet")))
+    quoted = (quotes.where(valid_quote() & F.col("match_id").isNotNull() & F.col("quoted_at").isNotNull())
+              .select("match_id", F.col("quoted_at").alias("t"), _minute("quoted_at").alias("minute"),
+                      F.struct("quoted_at", "quote_id", *ODDS).alias("quote")))
+
+    earlier = Window.partitionBy("match_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (quoted.select("match_id", "minute", "quote", F.lit(False).alias("asked"))
+               .unionByName(placed.select("match_id", "minute", F.lit(True).alias("asked")), allowMissingColumns=True)
+               .where("match_id is not null and minute is not null")
+               .groupBy("match_id", "minute").agg(F.max("quote").alias("latest"), F.max("asked").alias("asked"))
+               .withColumn("before", F.max("latest").over(earlier)).where("asked").select("match_id", "minute", "before"))
+
+    so_far = Window.partitionBy("match_id", "minute").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
+    near = quoted.join(minutes.select("match_id", "minute"), ["match_id", "minute"], "left_semi")
+    priced = (placed.unionByName(near, allowMissingColumns=True).withColumn("within", F.max("quote").over(so_far))
+              .where("bet is not null").join(minutes, ["match_id", "minute"], "left")
+              .select("match_id", "bet.*", F.coalesce("within", "before").alias("market")))
+    market = (F.when(F.col("selection") == "1", F.col("market.odds_1"))
+              .when(F.col("selection") == "X", F.col("market.odds_x")).otherwise(F.col("market.odds_2")))
+    taken = F.col("odds_taken")
+    finite = ~F.isnan(taken) & (F.abs(taken) != F.lit(float("inf")))
+    return (priced.withColumn("market_odds", market)
+            .withColumn("slippage_bps", F.when(finite, F.round(10000 * (F.col("market_odds") - taken) / F.col("market_odds"), 6)))
+            .select("bet_id", "account_id", "match_id", "selection", "odds_taken", F.col("market.quote_id").alias("quote_id"),
+                    "market_odds", "slippage_bps", (F.col("slippage_bps") > most_bps).alias("breach")))
+
+
 def iso_week_start(ts) -> F.Column:
     """Monday of the ISO week of a timestamp (UTC), as a date."""
     return F.to_date(F.date_trunc("week", ts))

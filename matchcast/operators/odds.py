@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.functions.labels import truth_label
 from matchcast.functions.probability import inverse
 from matchcast.operators.skew import salted_join
 
@@ -86,6 +87,15 @@ def movement(per_book: DataFrame) -> DataFrame:
     return per_book.select(*cols)
 
 
+def closing_accuracy(per_book: DataFrame, current: DataFrame) -> DataFrame:
+    """Per bookmaker, league and season: labelled matches and the log loss of its last pre-kickoff implied probabilities."""
+    fx = current.select("match_id", "league_code", "season", truth_label("match_outcome").alias("truth")).where("truth is not null")
+    inv = {k: F.lit(1.0) / F.col(f"last.odds_{k}") for k in ("1", "x", "2")}
+    true_inv = F.when(F.col("truth") == "H", inv["1"]).when(F.col("truth") == "D", inv["x"]).otherwise(inv["2"])
+    return (per_book.join(fx, "match_id").groupBy("bookmaker_id", "league_code", "season")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(-F.log(true_inv / (inv["1"] + inv["x"] + inv["2"]))).alias("log_loss")))
+
+
 def market_probabilities(snap: DataFrame) -> DataFrame:
     """Margin-free implied probabilities from the last odds: (1/o) / sum(1/o); odds 1 is home, 2 away."""
     inv = {k: F.lit(1.0) / F.col(f"odds_{k}_last") for k in ("1", "x", "2")}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.operators import odds as O
-from matchcast.plans.common import CURRENT_FIXTURES_SQL, current
+from matchcast.plans.common import CURRENT_FIXTURES_SQL, LAB_SQL, current
 from matchcast.sources.feeds import read_feed
 
 
@@ -73,6 +73,21 @@ FROM c JOIN o ON c.match_id = o.match_id AND c.bookmaker_id = o.bookmaker_id
        JOIN l ON c.match_id = l.match_id AND c.bookmaker_id = l.bookmaker_id"""
 
 
+def bookmaker_closing_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log loss of each bookmaker's last pre-kickoff implied probabilities per league and season."""
+    cur = current(spark, data_dir, ["fixture_date_utc", "league_code", "season", "match_outcome"])
+    return O.closing_accuracy(O.per_bookmaker(O.usable_quotes(read_feed(spark, data_dir, "odds_quotes"), cur)), cur)
+
+
+BOOKMAKER_CLOSING_ACCURACY_SQL = "WITH " + USABLE_QUOTES_SQL + ",\n" + LAB_SQL + """,
+l AS (SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY match_id, bookmaker_id ORDER BY quoted_at DESC, quote_id DESC) = 1)
+SELECT bookmaker_id, league_code, season, count(*) AS n,
+       avg(-ln(1 / CASE truth WHEN 'H' THEN odds_1 WHEN 'D' THEN odds_x ELSE odds_2 END
+               / (1 / odds_1 + 1 / odds_x + 1 / odds_2))) AS log_loss
+FROM l JOIN lab ON l.match_id = lab.match_id WHERE truth IS NOT NULL
+GROUP BY bookmaker_id, league_code, season"""
+
+
 def bookmaker_margin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bookmaker and league: distinct quotes, invalid quotes and the overround of valid ones."""
     return O.margin_profile(read_feed(spark, data_dir, "odds_quotes"), current(spark, data_dir, ["league_code"]))

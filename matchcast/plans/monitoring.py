@@ -19,7 +19,7 @@ from matchcast.operators import odds as O
 from matchcast.operators.gate import CARDS_KEPT, STAKE_FACTOR, gate_states, weekly_calibration
 from matchcast.operators.sampling import key_bucket, rank_within
 from matchcast.plans.common import (CURRENT_FIXTURES_SQL, FIXTURE_CONTEXT, LAB_SQL, PRED_CHAIN_SQL, PREDICTED_SQL,
-                                    USED_FORECASTS_SQL, current, forecast_chain, scored, with_ctes)
+                                    STRIP_SQL, USED_FORECASTS_SQL, current, forecast_chain, scored, with_ctes)
 from matchcast.plans.features import FEATURE_CHAIN_SQL, features
 from matchcast.plans.market import MARKET_CHAIN_SQL, SNAPSHOT_CHAIN_SQL
 from matchcast.session import new_output_path, output_root
@@ -71,6 +71,28 @@ def audit_log_path(spark: SparkSession, data_dir: str) -> str:
     return f"{output_root(spark)}/audit_log/{audit.data_key(data_dir)}"
 
 
+def weekly_gate_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league, the logged gate decisions in order; ``rewritten`` marks those that a re-run logged differently later."""
+    return audit.gate_history(read_feed(spark, data_dir, "run_audit"))
+
+
+WEEKLY_GATE_AUDIT_HISTORY_SQL = f"""WITH e AS (
+  SELECT event_id, run_id, ts, upper({STRIP_SQL.format(x="status")}) AS status, split_part(ref, '/', 1) AS league_code,
+         try_cast(split_part(ref, '/', 2) AS DATE) AS week_start
+  FROM run_audit WHERE what = 'gate_decision' AND regexp_full_match(ref, '[^/]+/[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  QUALIFY row_number() OVER (PARTITION BY event_id) = 1),
+f AS (
+  SELECT *, first_value(status) OVER d AS status_1, first_value(ts) OVER d AS ts_1, first_value(event_id) OVER d AS id_1
+  FROM e WHERE week_start IS NOT NULL WINDOW d AS (PARTITION BY league_code, week_start, run_id ORDER BY event_id)),
+g AS (
+  SELECT league_code, week_start, run_id, status_1, ts_1, id_1, count(*) AS n_events,
+         bool_or(status IS DISTINCT FROM status_1 OR ts IS DISTINCT FROM ts_1) AS rewritten
+  FROM f GROUP BY ALL)
+SELECT league_code, week_start, run_id, status_1 AS status, ts_1 AS ts,
+       row_number() OVER (PARTITION BY league_code ORDER BY ts_1 NULLS FIRST, id_1) AS seq, n_events, rewritten
+FROM g"""
+
+
 def gate_decision_events(gate: DataFrame, run_id: str, run_ts: dt.datetime) -> DataFrame:
     ref = F.concat(F.col("league_code"), F.lit("/"), F.date_format("week_start", "yyyy-MM-dd"))
     return audit.audit_events(gate, run_id, run_ts, "calibration_gate", "gate_decision", ref, F.col("state"),

@@ -69,6 +69,29 @@ SELECT account_id, count(*) AS n_bets, avg(clv) AS avg_clv, avg(CASE WHEN clv >
 FROM x GROUP BY account_id"""
 
 
+def bet_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds of every valid bet against the market price when it was placed, flagged above 50 basis points."""
+    return B.slippage(read_feed(spark, data_dir, "bets"), read_feed(spark, data_dir, "odds_quotes"))
+
+
+BET_SLIPPAGE_SQL = f"""WITH b AS (
+  SELECT row_number() OVER () AS row_id, *, upper({STRIP_SQL.format(x="selection")}) AS sel FROM bets),
+q AS (
+  SELECT * FROM odds_quotes
+  WHERE odds_1 > 1 AND odds_x > 1 AND odds_2 > 1 AND isfinite(odds_1) AND isfinite(odds_x) AND isfinite(odds_2)),
+m AS (
+  SELECT b.*, q.quote_id, CASE sel WHEN '1' THEN odds_1 WHEN 'X' THEN odds_x ELSE odds_2 END AS market_odds
+  FROM b LEFT JOIN q ON q.match_id = b.match_id AND q.quoted_at <= b.placed_at
+  WHERE sel IN ('1', 'X', '2') AND stake > 0 AND bet_status IS DISTINCT FROM 'cancelled'
+  QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY q.quoted_at DESC NULLS LAST, q.quote_id DESC) = 1),
+s AS (
+  SELECT *, CASE WHEN isfinite(odds_taken) THEN round(10000 * (market_odds - odds_taken) / market_odds, 6) END AS slippage_bps
+  FROM m)
+SELECT bet_id, account_id, match_id, sel AS selection, odds_taken, quote_id,
+       CASE WHEN quote_id IS NOT NULL THEN market_odds END AS market_odds, slippage_bps, slippage_bps > 50 AS breach
+FROM s"""
+
+
 def risk_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags per bet for the single-stake share, concurrent open positions and cluster share limits."""
     cur = current(spark, data_dir, ["fixture_date_utc", "league_code", "status", "home_goals", "away_goals"])

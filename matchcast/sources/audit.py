@@ -9,8 +9,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.functions.labels import strip_ws
 from matchcast.functions.times import ntz
-
 from matchcast.sources.tables import table_exists
 
 AUDIT_SCHEMA = "run_id string, seq bigint, who string, what string, ref string, status string, ts timestamp_ntz"
@@ -26,6 +26,27 @@ def audit_events(decisions: DataFrame, run_id: str, run_ts: dt.datetime, who: st
         ntz(run_ts).alias("ts"))
 
 
+def gate_history(log: DataFrame) -> DataFrame:
+    """Each league's gate decisions in order, as first logged, and whether a re-run logged them differently later.
+
+    ``log`` holds numbered events (event_id, run_id, what, ref, status, ts); repeated event ids count once.  A decision is a run's
+    events on one league and week.  Leagues are ordered in one task each, which sees one small row for every decision.
+    """
+    from pyspark.sql.window import Window
+    form = r"^([^/]+)/(\d{4}-\d{2}-\d{2})$"
+    events = (log.where("what = 'gate_decision'").dropDuplicates(["event_id"])
+              .select("event_id", "run_id", "ts", F.upper(strip_ws("status")).alias("status"),
+                      F.regexp_extract("ref", form, 1).alias("league_code"),
+                      F.regexp_extract("ref", form, 2).try_cast("date").alias("week_start"))
+              .where("league_code <> '' and week_start is not null"))
+    said = F.struct("status", "ts")
+    decisions = events.groupBy("league_code", "week_start", "run_id").agg(
+        F.min(F.struct("event_id", "status", "ts")).alias("first"), F.count(F.lit(1)).alias("n_events"),
+        (F.min(said) != F.max(said)).alias("rewritten"))
+    place = F.row_number().over(Window.partitionBy("league_code").orderBy("first.ts", "first.event_id")).cast("bigint")
+    return decisions.select("league_code", "week_start", "run_id", "first.status", "first.ts", place.alias("seq"), "n_events", "rewritten")
+
+
 def append_run(spark: SparkSession, log_path: str, events: DataFrame, run_id: str) -> DataFrame:
     """Append one run's events unless the run is already logged; return the run's logged events."""
     part = f"{log_path}/run_id={run_id}"

@@ -38,6 +38,7 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
                          ("proba_a", _D), ("proba_d", _D), ("proba_h", _D)),
     "bets": _schema(("bet_id", _L), ("account_id", _L), ("match_id", _L), ("selection", _S), ("stake", _D),
                     ("odds_taken", _D), ("placed_at", _TS), ("bet_status", _S), ("settled_at", _TS)),
+    "run_audit": _schema(("event_id", _L), ("run_id", _S), ("who", _S), ("what", _S), ("ref", _S), ("status", _S), ("ts", _TS)),
 }
 
 SIDE_FEEDS = ("odds_quotes", "weather_obs", "match_stats", "officials", "squad_ratings")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 FEEDS = ("teams", "fixtures", "match_stats", "weather_obs", "officials", "squad_ratings", "odds_quotes",
-         "forecasts", "bets")
+         "forecasts", "bets", "run_audit")
 
 
 def data_root() -> str:

@@ -162,3 +162,22 @@ def test_new_keys_start_at_one_for_an_empty_target(spark):
                                   "fixture_date_utc timestamp_ntz, home_team_id bigint, away_team_id bigint")
     got = sorted((r["fixture_date_utc"].day, r["match_id"]) for r in number_new_keys(target, batch).collect())
     assert got == [(2, 1), (5, 2), (9, 3)]
+
+
+def test_slippage_uses_the_quote_standing_at_the_bet(spark):
+    from matchcast.operators.bets import slippage
+    t0 = dt.datetime(2025, 3, 3, 10, 0, 30)
+    s = dt.timedelta(seconds=1)
+    # made-up quotes: two at the same instant, one just before a new minute, one with a price that isn't valid
+    quotes = spark.createDataFrame(
+        [(1, 5, t0, 2.0, 3.0, 4.0), (2, 5, t0, 2.5, 3.0, 4.0), (3, 5, t0 + 29 * s, 3.0, 3.0, 4.0), (4, 5, t0 + 90 * s, 0.0, 3.0, 4.0),
+         (5, 5, t0 + 400 * s, 4.0, 3.0, 4.0), (6, None, t0, 2.0, 3.0, 4.0)],
+        "quote_id bigint, match_id bigint, quoted_at timestamp_ntz, odds_1 double, odds_x double, odds_2 double")
+    placed = [(1, 5, t0), (2, 5, t0 - s), (3, 5, t0 + 28 * s), (4, 5, t0 + 30 * s), (5, 5, t0 + 100 * s), (6, 5, t0 + 500 * s),
+              (7, 6, t0), (8, None, t0), (9, 5, None)]
+    bets = spark.createDataFrame([(b, 1, m, " 1", 10.0, 2.5, t, "open") for b, m, t in placed],
+                                 "bet_id bigint, account_id bigint, match_id bigint, selection string, stake double, odds_taken double, "
+                                 "placed_at timestamp_ntz, bet_status string")
+    got = {r["bet_id"]: (r["quote_id"], r["breach"]) for r in slippage(bets, quotes).collect()}
+    assert got == {1: (2, False), 2: (None, None), 3: (2, False), 4: (3, True), 5: (3, True), 6: (5, True),
+                   7: (None, None), 8: (None, None), 9: (None, None)}

@@ -12,8 +12,9 @@ JOBS = {
                    "macro_f1", "league_calibration_summary"],
     "picks": ["argmax_predictions", "clip_renormalize", "softmax_scores", "price_fair_odds", "draw_rule_picks",
               "threshold_picks", "picks_report", "make_picks_run"],
-    "market": ["inverse_odds", "odds_snapshot", "odds_movement", "bookmaker_margin_profile", "market_probabilities"],
-    "positions": ["bet_settlement", "closing_line_value", "risk_limit_breaches", "daily_drawdown"],
+    "market": ["inverse_odds", "odds_snapshot", "odds_movement", "bookmaker_margin_profile", "market_probabilities",
+               "bookmaker_closing_accuracy"],
+    "positions": ["bet_settlement", "closing_line_value", "risk_limit_breaches", "daily_drawdown", "bet_slippage"],
     "features": ["build_feature_table", "impute_median", "join_coverage", "xg_preflight_gate",
                  "robust_feature_columns", "standardize_features", "feature_psi", "feature_leakage_status",
                  "drop_empty_columns"],
@@ -26,7 +27,7 @@ JOBS = {
                  "stratified_fold_assignment", "rolling_weekly_splits"],
     "monitoring": ["calibration_gate", "calibration_gate_run", "gap_and_ev", "model_vs_market_scores",
                    "weighted_ensemble", "confidence_score", "anomaly_precision", "weekly_anomaly_cards",
-                   "rolling_calibration_drift"],
+                   "rolling_calibration_drift", "weekly_gate_audit_history"],
 }
 
 CASES = [(m, j) for m, jobs in JOBS.items() for j in jobs]

@@ -66,22 +66,22 @@ def chosen_grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def repeated_windows(groups: np.ndarray, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Radix sort of the suffixes at ``starts``: (window, first window equal to it) for each that has an earlier one.
 
-    ``groups`` holds the suffixes' first digit.  Suffixes are given in corpus order, which every pass keeps among equals.
+    ``groups`` holds the suffixes' first digit, and suffixes of one group are given in corpus order.  Each pass sorts by a hash of
+    group and digit: equal suffixes come to stand together, and no other order is needed, so one quick sort does.
     """
     digits = block_hashes(data, DIGIT)
     order, group = np.arange(len(starts)), groups
     first = order
     for depth in range(0, WIDTH, DIGIT):
         digit = digits[starts[order] + depth]
-        turn = np.lexsort((digit, group))
-        order, group, digit = order[turn], group[turn], digit[turn]
-        new = np.ones(len(order), bool)
-        new[1:] = (group[1:] != group[:-1]) | (digit[1:] != digit[:-1])
+        key = mixed(mixed(group.view(np.uint64)) + digit)
+        turn = np.argsort(key)
+        order, key = order[turn], key[turn]
+        alike = np.append(False, key[1:] == key[:-1])[: len(key)]
+        several = alike | np.append(alike[1:], False)[: len(key)]
+        order, new = order[several], ~alike[several]
         group = np.cumsum(new) - 1
-        heads = np.flatnonzero(new)
-        several = np.diff(np.append(heads, len(order)))[group] > 1 if len(order) else new
-        first = order[heads][group][several]
-        order, group = order[several], group[several]
+        first = np.minimum.reduceat(order, np.flatnonzero(new))[group] if len(order) else order
     later = order != first
     return order[later], first[later]
 

@@ -36,6 +36,22 @@ def test_languages(docs):
     assert {r.doc_id for r in language_id.keep_identified(docs, model).collect()} == set(want) - {80, 81, 82}
 
 
+def test_texts_in_no_known_language_are_rejected(spark):
+    """All texts are made up: words of random syllables for each language, and gibberish."""
+    rng = random.Random(8)
+    syllables = {"aa": "ka mo tu so pe la ni va rin".split(), "bb": "schr zwe gri bro stu mpf cht lz und".split(), "cc": "qui eau xo yaz ouj ix ezu gny".split()}
+    words = {k: ["".join(rng.choices(v, k=rng.randint(1, 4))) for _ in range(600)] for k, v in syllables.items()}
+    known = [(i, text(rng, words[lang], rng.choice([5, 20, 100, 400])), lang) for i in range(400) for lang in [("aa", "bb")[i % 2]]]
+    model = language_id.fit_languages(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    noise = {"consonants": "bcdfghjklmnpqrstvwxz", "cyrillic": [chr(x) for x in range(0x430, 0x450)], "han": [chr(x) for x in range(0x4E00, 0x9FA5)]}
+    for n in (30, 250, 2000):
+        strange = [text(rng, words["cc"], n)] + [text(rng, ["".join(rng.choices(x, k=6)) for _ in range(n)], n) for x in noise.values()]
+        assert all(rejected for *_, rejected in language_id.identify(strange, model)), n
+    for n in (1, 3, 10, 250, 2000):
+        own = [text(rng, words[lang], n) for lang in ("aa", "bb") for _ in range(50)]
+        assert sum(rejected for *_, rejected in language_id.identify(own, model)) <= 1, n
+
+
 def test_toxicity_is_learnt_from_labels(spark):
     rng = random.Random(4)
     plain = [f"w{i}" for i in range(60)]

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -82,6 +83,21 @@ def test_likelihood_prefers_word_order(spark):
     assert (empty.n_words, empty.log_likelihood, empty.mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_every_word_has_its_own_count(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "COMMON", 50)
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.3)) % 200_000}" for _ in range(400))) for i in range(500)]
+    df = spark.createDataFrame([*rows, (0, rows[1][1]), (None, "")], "doc_id long, text string").coalesce(2)
+    want = Counter(w for _, x in [*rows, rows[1]] for w in x.split())
+    model = lm_scoring.fit_masked_model(df)
+    assert sorted(r.n for r in model.counts.collect()) == sorted(want.values())
+    assert model.vocabulary.size >= len(want) ** 0.5 > 64 and len(model.vocabulary.keys) <= 50
+    mass = np.exp(model.log_mass).sum()
+    assert sum(want.values()) + len(want) <= mass <= sum(want.values()) + len(want) + model.vocabulary.size
+    got = sorted((r.n_words, r.log_likelihood) for r in lm_scoring.score_documents(df, model).collect())
+    assert np.allclose(got, sorted(zip(*model.score([r.text.encode() for r in df.collect()]))))
+
+
 def test_fingerprints_estimate_weighted_jaccard():
     rng = np.random.default_rng(1)
     found = []

@@ -124,6 +124,18 @@ def test_leaks_with_other_names_and_numbers(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(df, bench).collect()} == {3, 4, 5}
 
 
+def test_leaks_with_longer_names_and_inserted_words(spark):
+    item = "A train leaves at 9 and Anna walks 12 km to meet Boris before the train with Anna arrives at noon."
+    words = item.split()
+    rows = [(1, "So. " + item.replace("Anna", "Mary Ann").replace("Boris", "Jean Paul")),
+            (2, " ".join([*words[:7], "often", *words[7:13], "just", *words[13:]])),
+            (3, " ".join([*words[:6], *words[7:12], *words[13:]])),
+            (4, "A train leaves the city at dawn and nobody walks to meet anyone before the train arrives.")]
+    df, bench = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.contaminated(df, bench).collect()}
+    assert set(got) == {1, 2, 3} and all(r.share > 0.75 and r.consistent for r in got.values())
+
+
 def test_packing_is_a_round_trip(docs):
     path = packing.tokenizer_path()
     tokenizer, rows = Tokenizer.from_file(path), packing.pack_documents(docs, path, least_rows=20).collect()

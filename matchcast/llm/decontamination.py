@@ -3,12 +3,14 @@
 Texts become templates: numbers, names and units of measurement turn into typed placeholders.  Windows of template words are
 joined by hash.  A passage found that way is then compared word by word with the benchmark item: what stands for a placeholder may
 differ, but one value of the item must always become the same value in the document.  Words may have been inserted or left out.
+Where an item has too few words besides placeholders, its exact words are looked for.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from matchcast.llm.common import NO_ID, doc_key
 
 WINDOW = 5
-#: Items of fewer words than this are not looked for.
+#: Items of fewer words than this count only if they match as a whole.
 SHORT = 9
 #: After an inserted or missing word, RUN words in a row must agree again at most REACH words away.
 RUN, REACH = 3, 10
@@ -51,6 +53,10 @@ def template(words: Column) -> Column:
     return F.regexp_replace(measured, r"(?<![^ ])\p{N}[^ ]*", "<number>")
 
 
+def _exact(words: Column) -> Column:
+    return F.translate(words, _NAME, "")
+
+
 def _windows(words: Column, sizes: list[int]) -> Column:
     """(place, hash) of every window of each size."""
     def of(held: Column) -> Column:
@@ -123,10 +129,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5
 
     Columns: doc_id, item_id, share (of the item's words that match), slots (matching placeholders), changed (those with
     another value than in the item), consistent (each value of the item always became the same one) and at (first word).
-    Changed values count as matches only if they are consistent.  A pair is reported if the share is ``least_share`` or more.
+    Changed values count as matches only if they are consistent.  A pair is reported if the share is ``least_share`` or more,
+    and for an item of fewer than nine words only if all of it matches.
 
     Every passage that shares five template words in a row with an item is compared, if two of them are no placeholders.  Items
-    of fewer than nine words are not looked for.  Null texts and items match nothing.  Items that repeat an item_id are compared one by one, and the best match counts.
+    with other windows or fewer template words are also looked for by their exact words, in any case.  Null texts and items
+    match nothing, nor do items without words.  Items that repeat an item_id are compared one by one, and the best match counts.
     A null doc_id stays null.
     """
     plain = (benchmark.select(F.col("item_id"), plain_words(F.col("text")).alias("plain")).where("plain <> ''").distinct())
@@ -140,13 +148,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5
         return F.broadcast(wanted) if wanted.count() <= broadcast_windows else wanted
 
     texts = docs.select(doc_key().alias("doc_id"), "text").where("text is not null")
-    free = items(joined_names, template).where(F.size("item_words") >= SHORT)
+    free = items(joined_names, template)
     literal = F.size(F.filter(F.slice("item_template", F.col("w.place") + 1, WINDOW), lambda x: ~x.startswith("<")))
     windows = free.withColumn("w", F.explode_outer(_windows(F.col("item_template"), [WINDOW]))).withColumn("literal", literal)
     compared = _compared(texts, free, known(windows.where("literal >= 2")), joined_names, template, [WINDOW])
 
+    # Items that templates can't find, or only in part.
+    fixed = items(_exact, lambda x: x).join(windows.where("w is null or literal < 2").select("item_hash").distinct(), "item_hash", "left_semi")
+    length = F.least(F.size("item_words"), F.lit(WINDOW))
+    sizes = sorted(r.n for r in fixed.select(length.alias("n")).distinct().collect())
+    if sizes:
+        exact = [fixed.where(length == n).withColumn("w", F.explode(_windows(F.col("item_words"), [n]))) for n in sizes]
+        compared = compared.unionByName(_compared(texts, fixed, known(functools.reduce(DataFrame.unionByName, exact)), _exact, lambda x: x, sizes))
+
     share = (F.col("matches") - F.when(F.col("consistent"), 0).otherwise(F.col("changed"))) / F.col("size")
-    enough = share >= least_share
+    enough = share >= F.when(F.col("size") < SHORT, 1.0).otherwise(least_share)
     best = F.max(F.struct(share.alias("share"), "slots", "changed", "consistent", F.greatest("shift", F.lit(0)).alias("at")))
     return (compared.where(enough).groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "item_id", "best.*"))

@@ -136,6 +136,15 @@ def test_leaks_with_longer_names_and_inserted_words(spark):
     assert set(got) == {1, 2, 3} and all(r.share > 0.75 and r.consistent for r in got.values())
 
 
+def test_leaks_of_short_items_and_items_without_plain_words(spark):
+    items = ["Who wrote the play?", "How many legs do 7 spiders have?", "What Is The Longest River In Northern Europe Called Today", "3 5 8 13 21 34 55 89 144 233 377", "", "?!"]
+    rows = [(0, f"He asked: {items[0]} Nobody knew."), (1, "Well, how many legs do 12 spiders have? Many."), (2, f"Question: {items[2]}? Answer below."),
+            (3, f"We saw {items[3]} and more."), (10, "Who wrote the book? How many legs do cats have?"), (11, "1 2 3 4 5 6 7 8 9 10 11 12"), (12, ""), (13, "Some Other Title Of Many Words In Capital Letters Here")]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 0), (1, 1), (2, 2), (3, 3)}
+
+
 def test_packing_is_a_round_trip(docs):
     path = packing.tokenizer_path()
     tokenizer, rows = Tokenizer.from_file(path), packing.pack_documents(docs, path, least_rows=20).collect()

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import (decontamination, language_id, line_dedup, lm_scoring, near_dedup, packing, suffix_dedup, toxicity,
-                           unit_dedup)
-from matchcast.llm.common import id_bucket
+from matchcast.llm import (decontamination, language_id, line_dedup, lm_scoring, near_dedup, packing, suffix_dedup,
+                           token_alignment, toxicity, unit_dedup)
+from matchcast.llm.common import id_bucket, stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of up to 4096 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), packing.tokenizer_path())
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of two vocabularies aligned in every document, and how usual the links between them are in the whole corpus."""
+    aligned = token_alignment.aligned_tokens(_table(spark, data_dir, "documents"), *token_alignment.tokenizer_paths())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    kept = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links", "times")
+    return token_alignment.link_agreement(stored(kept, "token-groups"))

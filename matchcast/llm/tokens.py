@@ -16,7 +16,7 @@ _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 _END = "\0"
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the other bytes as U+0100 and following."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(printable)]
@@ -37,7 +37,7 @@ class WordTokenizer(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        symbols, ranks = _byte_symbols(), {}
+        symbols, ranks = byte_symbols(), {}
         with open(path, encoding="utf-8") as file:
             for token, number in json.load(file)["model"]["vocab"].items():
                 end = token.endswith("</w>")

@@ -60,3 +60,20 @@ def card_notes() -> F.Column:
         F.format_string("model %.1f%% vs market %.1f%%", F.col("mp") * 100, F.col("mip") * 100),
         F.format_string("gap %+.3f, EV %+.3f at odds %.2f", F.col("gap"), F.col("ev"), F.col("odds")),
         F.lit("check closing line value before staking"))
+
+
+def backtest(cards: DataFrame) -> DataFrame:
+    """Profit, return and largest drawdown per model and season of cards at one unit each.
+
+    ``cards`` carry the ``season`` and ``truth`` of their match; those without a result don't count.  The running profit starts at
+    0 in each season, takes cards by week and rank, and its drawdown is the largest fall below an earlier peak.
+    """
+    truth = F.when(F.col("selection") == "1", "H").when(F.col("selection") == "X", "D").otherwise("A")
+    so_far = Window.partitionBy("model_id", "season").orderBy("week_start", "rank").rowsBetween(Window.unboundedPreceding, 0)
+    played = (cards.where(F.col("truth").isNotNull()).withColumn("won", F.col("truth") == truth)
+              .withColumn("gain", F.when(F.col("won"), F.col("odds") - 1.0).otherwise(-1.0))
+              .withColumn("run", F.sum("gain").over(so_far))
+              .withColumn("peak", F.greatest(F.lit(0.0), F.max("run").over(so_far))))
+    return played.groupBy("model_id", "season").agg(
+        F.count("*").alias("n_cards"), F.count_if("won").alias("n_won"), F.round(F.sum("gain"), 6).alias("profit"),
+        F.round(F.avg("gain"), 6).alias("roi"), F.round(F.max(F.col("peak") - F.col("run")), 6).alias("max_drawdown"))

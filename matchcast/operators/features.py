@@ -120,13 +120,16 @@ def median_fill_plan(df: DataFrame, max_null_share: float = 0.95, exclude=()) ->
 
 
 def apply_fill(df: DataFrame, plan: list[dict]) -> DataFrame:
-    """Replace nulls (and NaN) of filled columns by their fill value; everything else unchanged."""
+    """Replace nulls (and NaN) of filled columns by their fill value; everything else unchanged.
+
+    A whole-number column becomes double if its fill value is not whole, such as a median of 12.5."""
     types = {f.name: f.dataType for f in df.schema.fields}
     repl = {}
     for p in plan:
         if p["filled"] and p["fill_value"] is not None:
-            c = p["column_name"]
-            repl[c] = F.when(missing(c, types[c]), F.lit(p["fill_value"]).cast(types[c])).otherwise(F.col(c))
+            c, value = p["column_name"], p["fill_value"]
+            kind = types[c] if float(value).is_integer() else T.DoubleType()
+            repl[c] = F.when(missing(c, types[c]), F.lit(value).cast(kind)).otherwise(F.col(c).cast(kind))
     return df.withColumns(repl) if repl else df
 
 

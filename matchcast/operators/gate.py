@@ -44,3 +44,16 @@ def gate_states(weekly: DataFrame, by: list[str], max_ece: float = MAX_ECE, max_
              .when(F.col("breach") | F.coalesce(F.col("_prev"), F.lit(False)), F.lit("THROTTLE"))
              .otherwise(F.lit("OK")))
     return g.withColumn("state", state).drop("_prev", "_set", "_mark")
+
+
+def states_before(weeks: DataFrame, gate: DataFrame, by: list[str]) -> DataFrame:
+    """The gate state that was known when each week began: that of the latest gate week before it, 'OK' if there is none.
+
+    ``weeks`` has the columns ``by`` and ``week_start``, each pair once.
+    """
+    earlier = (Window.partitionBy(*by).orderBy(F.unix_date("week_start"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    both = (weeks.select(*by, "week_start", F.lit(True).alias("asked"))
+            .unionByName(gate.select(*by, "week_start", "state"), allowMissingColumns=True))
+    known = both.withColumn("gate_state", F.coalesce(F.last("state", ignorenulls=True).over(earlier), F.lit("OK")))
+    return known.where("asked").select(*by, "week_start", "gate_state")

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from matchcast.functions.labels import normalize_outcome
 from matchcast.operators import features as FT
+from matchcast.operators.form import team_form
 from matchcast.operators.quantiles import exact_quantiles, long_values
-from matchcast.plans.common import STRIP_SQL, current
+from matchcast.plans.common import CURRENT_FIXTURES_SQL, STRIP_SQL, current
 from matchcast.plans.market import SNAPSHOT_SQL
 from matchcast.session import new_output_path
 from matchcast.sources.feeds import read_feed, read_feed_or_empty
@@ -445,3 +446,26 @@ def _drop_empty_sql() -> str:
 
 
 DROP_EMPTY_COLUMNS_SQL = _drop_empty_sql()
+
+
+def team_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both teams' results, goals and expected goals over the three weeks before every match, upcoming ones included."""
+    cur = current(spark, data_dir, ["home_team_id", "away_team_id", "fixture_date_utc", "status", "home_goals", "away_goals"])
+    return team_form(cur, read_feed(spark, data_dir, "match_stats"))
+
+
+TEAM_FORM_FEATURES_SQL = "WITH " + CURRENT_FIXTURES_SQL + """,
+xg AS (
+  SELECT match_id, CASE WHEN NOT isnan(home_xg) THEN home_xg END AS home_xg, CASE WHEN NOT isnan(away_xg) THEN away_xg END AS away_xg
+  FROM match_stats QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY updated_at DESC) = 1),
+sides AS (
+  SELECT match_id, is_home, fixture_date_utc::DATE AS day, CASE WHEN is_home THEN home_team_id ELSE away_team_id END AS team_id,
+         status IN ('FT', 'AET') AND home_goals IS NOT NULL AND away_goals IS NOT NULL AS played,
+         CASE WHEN is_home THEN home_goals ELSE away_goals END AS gf, CASE WHEN is_home THEN away_goals ELSE home_goals END AS ga,
+         CASE WHEN is_home THEN home_xg ELSE away_xg END AS xf, CASE WHEN is_home THEN away_xg ELSE home_xg END AS xa
+  FROM cf LEFT JOIN xg USING (match_id) CROSS JOIN (VALUES (true), (false)) v(is_home))
+SELECT m.match_id, m.is_home, m.team_id, count(f.match_id) AS n_form,
+       avg(CASE WHEN f.gf > f.ga THEN 3 WHEN f.gf = f.ga THEN 1 WHEN f.gf < f.ga THEN 0 END) AS points_avg, avg(f.gf) AS goals_for_avg,
+       avg(f.ga) AS goals_against_avg, avg(f.xf) AS xg_for_avg, avg(f.xa) AS xg_against_avg
+FROM sides m LEFT JOIN sides f ON f.team_id = m.team_id AND f.played AND m.day - f.day BETWEEN 1 AND 21
+GROUP BY m.match_id, m.is_home, m.team_id"""

@@ -16,13 +16,13 @@ from matchcast.functions.labels import truth_label
 from matchcast.operators import anomalies as A
 from matchcast.operators import metrics as M
 from matchcast.operators import odds as O
-from matchcast.operators.gate import CARDS_KEPT, STAKE_FACTOR, gate_states, weekly_calibration
+from matchcast.operators.gate import CARDS_KEPT, STAKE_FACTOR, gate_states, states_before, weekly_calibration
 from matchcast.operators.sampling import key_bucket, rank_within
 from matchcast.plans.common import (CURRENT_FIXTURES_SQL, FIXTURE_CONTEXT, LAB_SQL, PRED_CHAIN_SQL, PREDICTED_SQL,
                                     STRIP_SQL, USED_FORECASTS_SQL, current, forecast_chain, scored, with_ctes)
 from matchcast.plans.features import FEATURE_CHAIN_SQL, features
 from matchcast.plans.market import MARKET_CHAIN_SQL, SNAPSHOT_CHAIN_SQL
-from matchcast.session import new_output_path, output_root
+from matchcast.session import checkpointed, new_output_path, output_root
 from matchcast.sources import audit
 from matchcast.sources.feeds import read_feed
 from matchcast.sources.tables import write_parquet
@@ -184,24 +184,27 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_anomaly_cards(spark: SparkSession, data_dir: str, run_id: str = "cards-run",
                          run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Ensemble anomaly cards per league and week, cut back (THROTTLE: rank 1 at 0.25 stake) or stopped
-    (HALT) by the calibration gate; each league-week decision is audited and the cards are written."""
+    (HALT) by the calibration gate; each league-week decision is audited and the cards are written.
+
+    A week's own results aren't known when its cards are issued, so the gate's latest earlier week decides."""
     market = _market(spark, data_dir)
     conf = _confidence(spark, data_dir, market[1]).where(F.col("model_id") == GATE_MODEL)
     surv = A.surviving_candidates(_gap_ev(spark, data_dir, [GATE_MODEL], market=market), conf)
-    ranked = A.top_k(surv, ["league_code", "week_start"])
-    gate = _gate(spark, data_dir)
+    group = ["league_code", "week_start"]
+    ranked = checkpointed(A.top_k(surv, group))
+    gate = checkpointed(states_before(ranked.select(*group).distinct(), _gate(spark, data_dir), ["league_code"]))
     kept = F.lit(0)
     for state, k in CARDS_KEPT.items():
         kept = F.when(F.col("gate_state") == state, F.lit(k)).otherwise(kept)
     factor = F.lit(0.0)
     for state, f in STAKE_FACTOR.items():
         factor = F.when(F.col("gate_state") == state, F.lit(f)).otherwise(factor)
-    cards = (ranked.join(gate.select("league_code", "week_start", F.col("state").alias("gate_state")),
-                         ["league_code", "week_start"])
+    cards = (ranked.join(gate, group)
              .where(F.col("rank") <= kept)
              .select("league_code", "week_start", "rank", "match_id", "selection", "odds", "mp", "mip", "gap", "ev",
                      "gate_state", factor.alias("stake_factor")))
-    audit.append_run(spark, audit_log_path(spark, data_dir), gate_decision_events(gate, run_id, run_ts), run_id)
+    events = gate_decision_events(gate.withColumnRenamed("gate_state", "state"), run_id, run_ts)
+    audit.append_run(spark, audit_log_path(spark, data_dir), events, run_id)
     return write_parquet(cards, new_output_path(spark, "anomaly_cards"))
 
 
@@ -384,8 +387,34 @@ FROM won GROUP BY model_id"""
 WEEKLY_ANOMALY_CARDS_SQL = SURVIVORS_SQL + ",\n" + GATE_CHAIN_SQL + """,
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY league_code, week_start ORDER BY ev DESC, match_id) AS rk
-  FROM surv WHERE model_id = 'ensemble_v1')
-SELECT r.league_code, r.week_start, r.rk::INTEGER AS rank, r.match_id, r.selection, r.odds, r.mp, r.mip, r.gap, r.ev,
-       g.state AS gate_state, CASE g.state WHEN 'OK' THEN 1.0 WHEN 'THROTTLE' THEN 0.25 ELSE 0.0 END AS stake_factor
-FROM ranked r JOIN gate g ON r.league_code = g.league_code AND r.week_start = g.week_start
-WHERE r.rk <= CASE g.state WHEN 'OK' THEN 3 WHEN 'THROTTLE' THEN 1 ELSE 0 END"""
+  FROM surv WHERE model_id = 'ensemble_v1'),
+gated AS (
+  SELECT r.*, coalesce(g.state, 'OK') AS gate_state
+  FROM ranked r ASOF LEFT JOIN gate g ON r.league_code = g.league_code AND r.week_start > g.week_start)
+SELECT league_code, week_start, rk::INTEGER AS rank, match_id, selection, odds, mp, mip, gap, ev, gate_state,
+       CASE gate_state WHEN 'OK' THEN 1.0 WHEN 'THROTTLE' THEN 0.25 ELSE 0.0 END AS stake_factor
+FROM gated WHERE rk <= CASE gate_state WHEN 'OK' THEN 3 WHEN 'THROTTLE' THEN 1 ELSE 0 END"""
+
+
+def anomaly_card_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the weekly top three cards would have earned per model and season, at one unit a card."""
+    cur = current(spark, data_dir, ["season", "match_outcome"]).select(
+        "match_id", "season", truth_label("match_outcome").alias("truth"))
+    return A.backtest(_top(spark, data_dir).join(cur, "match_id"))
+
+
+ANOMALY_CARD_BACKTEST_SQL = SURVIVORS_SQL + """,
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY model_id, week_start ORDER BY ev DESC, match_id) AS rk FROM surv
+  QUALIFY rk <= 3),
+played AS (
+  SELECT t.model_id, l.season, t.week_start, t.rk, t.odds,
+         l.truth = CASE t.selection WHEN '1' THEN 'H' WHEN 'X' THEN 'D' ELSE 'A' END AS won
+  FROM top t JOIN lab l ON t.match_id = l.match_id WHERE l.truth IS NOT NULL),
+runs AS (
+  SELECT *, CASE WHEN won THEN odds - 1 ELSE -1 END AS gain, sum(gain) OVER w AS run FROM played
+  WINDOW w AS (PARTITION BY model_id, season ORDER BY week_start, rk)),
+peaks AS (SELECT *, greatest(0, max(run) OVER (PARTITION BY model_id, season ORDER BY week_start, rk)) - run AS drop_ FROM runs)
+SELECT model_id, season, count(*) AS n_cards, count(*) FILTER (WHERE won) AS n_won, round(sum(gain), 6) AS profit,
+       round(sum(gain) / count(*), 6) AS roi, round(greatest(max(drop_), 0), 6) AS max_drawdown
+FROM peaks GROUP BY model_id, season"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.operators import bets as B
 from matchcast.operators import odds as O
+from matchcast.operators import risk_guard
 from matchcast.plans.common import CURRENT_FIXTURES_SQL, STRIP_SQL, current
 from matchcast.plans.market import SNAPSHOT_SQL
 from matchcast.sources.feeds import read_feed
@@ -133,3 +134,9 @@ peaks AS (SELECT *, greatest(0.0, max(run) OVER w) AS peak FROM runs
 SELECT account_id, day, count(*) AS n_settled, sum(pnl) AS day_pnl, greatest(max(peak - run), 0.0) AS max_drawdown,
        greatest(max(peak - run), 0.0) > 200.0 AS stop
 FROM peaks GROUP BY account_id, day"""
+
+
+def risk_guard_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bet accepted or refused in time order, on the positions accepted before it."""
+    cur = current(spark, data_dir, ["fixture_date_utc", "league_code", "status", "home_goals", "away_goals"])
+    return risk_guard.replay(B.settle(read_feed(spark, data_dir, "bets"), cur), cur)

@@ -17,7 +17,7 @@ JOBS = {
     "positions": ["bet_settlement", "closing_line_value", "risk_limit_breaches", "daily_drawdown", "bet_slippage"],
     "features": ["build_feature_table", "impute_median", "join_coverage", "xg_preflight_gate",
                  "robust_feature_columns", "standardize_features", "feature_psi", "feature_leakage_status",
-                 "drop_empty_columns"],
+                 "drop_empty_columns", "team_form_features"],
     "fixtures": ["fixtures_upsert", "recent_window"],
     "streams": ["streaming_forecast_picks", "streaming_odds_snapshot", "streaming_calibration_drift"],
     "quality": ["coerce_match_keys", "coerce_weather_numbers", "normalize_outcome_labels", "null_profile",
@@ -27,7 +27,7 @@ JOBS = {
                  "stratified_fold_assignment", "rolling_weekly_splits"],
     "monitoring": ["calibration_gate", "calibration_gate_run", "gap_and_ev", "model_vs_market_scores",
                    "weighted_ensemble", "confidence_score", "anomaly_precision", "weekly_anomaly_cards",
-                   "rolling_calibration_drift", "weekly_gate_audit_history"],
+                   "rolling_calibration_drift", "weekly_gate_audit_history", "anomaly_card_backtest"],
 }
 
 CASES = [(m, j) for m, jobs in JOBS.items() for j in jobs]

@@ -34,6 +34,13 @@ def features(spark: SparkSession, data_dir: str, snap: DataFrame | None = None)
                             side["officials"], side["squad_ratings"], snap)
 
 
+def pre_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last odds, their inverses and squad ratings of every match: the feature table's columns known before kickoff, one row each."""
+    cur = current(spark, data_dir, ["fixture_date_utc"])
+    return (cur.select("match_id").join(FT.odds_side(read_feed_or_empty(spark, data_dir, "odds_quotes"), cur), "match_id", "left")
+            .join(FT.ratings_side(read_feed_or_empty(spark, data_dir, "squad_ratings")), "match_id", "left"))
+
+
 def written_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table, write it to a new path and return the written table."""
     return write_parquet(features(spark, data_dir), new_output_path(spark, "features"))

@@ -15,8 +15,9 @@ def _played(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.where(F.col("status").isin("FT", "AET") & F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
 
 
-def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    played = _played(spark, data_dir)
+def team_ratings(played: DataFrame) -> DataFrame:
+    """Ratings of every team in ``played``, matches with league_code, both team ids and both goal counts."""
+    spark = played.sparkSession
     teams = (played.select("league_code", F.col("home_team_id").alias("team_id"))
              .unionByName(played.select("league_code", F.col("away_team_id").alias("team_id"))).distinct())
     idx = (teams.withColumn("t", (F.row_number().over(Window.partitionBy("league_code").orderBy("team_id")) - 1).cast("int"))
@@ -39,18 +40,22 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attack and defence rating of every team that played, with its league's base rate and home advantage."""
-    return _ratings(spark, data_dir)
+    return team_ratings(_played(spark, data_dir))
 
 
 def poisson_outcome_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home, draw and away probabilities of every current match whose two teams are rated."""
-    rt = _ratings(spark, data_dir)
-    cur = current(spark, data_dir, ["league_code", "home_team_id", "away_team_id"])
+    return rated_probabilities(current(spark, data_dir, ["league_code", "home_team_id", "away_team_id"]), team_ratings(_played(spark, data_dir)))
+
+
+def rated_probabilities(matches: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Goal rates and outcome probabilities of the matches whose two teams are rated."""
+    rt = ratings
     h = rt.select(F.col("team_id").alias("home_team_id"), F.col("attack").alias("att_h"),
                   F.col("defence").alias("def_h"), F.col("mu"), F.col("home_adv"), F.col("league_code").alias("_lh"))
     a = rt.select(F.col("team_id").alias("away_team_id"), F.col("attack").alias("att_a"),
                   F.col("defence").alias("def_a"))
-    m = cur.join(F.broadcast(h), "home_team_id").join(F.broadcast(a), "away_team_id")
+    m = matches.join(F.broadcast(h), "home_team_id").join(F.broadcast(a), "away_team_id")
     lam_h = F.exp(F.col("mu") + F.col("home_adv") + F.col("att_h") - F.col("def_a"))
     lam_a = F.exp(F.col("mu") + F.col("att_a") - F.col("def_h"))
     m = m.withColumn("lambda_home", lam_h).withColumn("lambda_away", lam_a)

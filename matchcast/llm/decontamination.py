@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.llm.common import NO_ID, doc_key
+from matchcast.llm.common import NO_ID, doc_key, free_name
 
 WINDOW = 5
 #: Items of fewer words than this count only if they match as a whole.
@@ -170,5 +170,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; all columns stay."""
-    gone = contaminated(docs, benchmark, least_share).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_gone")).distinct()
-    return docs.join(gone, doc_key() == F.col("_gone"), "left_anti")
+    found = free_name(docs, "found")
+    gone = contaminated(docs, benchmark, least_share).select(F.coalesce("doc_id", F.lit(NO_ID)).alias(found)).distinct()
+    return docs.join(gone, doc_key() == F.col(found), "left_anti")

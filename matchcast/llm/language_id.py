@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.llm.common import few
+
 DIMS = 4096
 UNKNOWN = "und"
 SHARPNESS = 25.0
@@ -138,8 +140,8 @@ def identify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, f
         return out
     names = sorted(set(model.languages))
     owner = np.array([names.index(x) for x in model.languages])
-    for start in range(0, len(rows), 512):
-        part = rows[start : start + 512]
+    for start in range(0, len(rows), 64):
+        part = rows[start : start + 64]
         counts = np.stack([trigram_counts(texts[i]) for i in part])
         level = np.log2(np.maximum((counts > 0).sum(axis=1), 1))
         cosines = _vectors(counts, model.idf) @ model.centroids.T
@@ -160,7 +162,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text is looked at.
     """
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in few(batches):
             found = identify(b.column("text").to_pylist(), model)
             lang, score, cosine, rejected = zip(*found) if found else ((), (), (), ())
             yield pa.record_batch([b.column("doc_id"), pa.array(lang, pa.string()), pa.array(score, pa.float64()),
@@ -175,7 +177,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` without the rows that ``predict_languages`` rejects; all columns stay as they are."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in few(batches):
             found = identify(b.column("text").to_pylist(), model)
             yield b.filter(pa.array([not rejected for *_, rejected in found], pa.bool_()))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from matchcast.llm.common import NO_ID, doc_key, ids_of, mixed, stored, utf8
+from matchcast.llm.common import NO_ID, doc_key, few, free_name, ids_of, mixed, stored, utf8
 
 INDEX = "shard int, blocks int, levels array<binary>, fingerprints binary, counts binary, keepers binary"
 
@@ -137,7 +137,7 @@ def repeated_lines(docs: DataFrame, least_docs: int = 3, least_chars: int = 20,
         blocks[r.shard] = r.blocks
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in few(batches):
             out: list[tuple[int, int, int]] = []
             for doc, text in zip(ids_of(b.column("doc_id")).tolist(), utf8(b.column("text"))):
                 out += [(doc, *_hashed(k)) for k in {line_key(x, least_chars) for x in text.split(b"\n")} - {None}]
@@ -176,16 +176,16 @@ def drop_repeated_lines(docs: DataFrame, least_docs: int = 3, least_chars: int =
     """
     if counts:
         docs = docs.drop(*counts)
-    drops = repeated_lines(docs, least_docs, least_chars).select(F.col("doc_id").alias("_owner"), F.col("drops").alias("_drops"))
-    owner = doc_key()
-    joined = docs.join(drops, owner == F.col("_owner"), "left").drop("_owner")
+    owner, dropped = free_name(docs, "owner"), free_name(docs, "dropped")
+    drops = repeated_lines(docs, least_docs, least_chars).select(F.col("doc_id").alias(owner), F.col("drops").alias(dropped))
+    joined = docs.join(drops, doc_key() == F.col(owner), "left").drop(owner)
     given = docs.columns
     names = [*given, *(counts or ())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in few(batches):
             texts, total, lost = [], [], []
-            for text, drop in zip(utf8(b.column("text")), b.column("_drops").to_pylist()):
+            for text, drop in zip(utf8(b.column("text")), b.column(dropped).to_pylist()):
                 lines = text.split(b"\n")
                 kept = lines
                 if drop:

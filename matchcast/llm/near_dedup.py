@@ -19,14 +19,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.llm.common import NO_ID, doc_key, mixed, shingle_set, stored, utf8
+from matchcast.llm.common import NO_ID, doc_key, few, free_name, mixed, shingle_set, stored, utf8
 from matchcast.llm.components import connected_components
 
 SAMPLES, BANDS, BAND_ROWS, SKETCH_WORDS = 256, 32, 4, 16
 SHARE = (3, 4)
 _FACTORS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = mixed(np.arange(1001, SAMPLES + 1001, dtype=np.uint64)).astype(np.uint32)
-SIGNATURES = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>, parity array<bigint>, bands array<bigint>"
+SIGNATURES = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, sketch array<bigint>, parity array<bigint>, bands array<bigint>"
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -61,12 +61,16 @@ def most_differing_bits(similarity: float, spread: float = 4.0) -> int:
     return math.ceil(mean + 2 * math.sqrt(mean / 2))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(doc_key().alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+
+
 def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
     """One row for each document with its shingle count, the digest of its shingle set, its sketch and its band keys."""
     turn = mixed(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in few(batches):
             sizes, digests, sketches, parities, bands = [], [], [], [], []
             for text in utf8(b.column("text")):
                 shingles = shingle_set(text, words)
@@ -82,12 +86,12 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
                     sketches.append(None)
                     parities.append(None)
                     bands.append(None)
-            yield pa.record_batch([b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+            yield pa.record_batch([b.column("doc_id"), b.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                                    pa.array(sketches, pa.list_(pa.int64())), pa.array(parities, pa.list_(pa.int64())),
                                    pa.array(bands, pa.list_(pa.int64()))],
-                                  ["doc_id", "n_shingles", "digest", "sketch", "parity", "bands"])
+                                  ["doc_id", "text_hash", "n_shingles", "digest", "sketch", "parity", "bands"])
 
-    return docs.select(doc_key().alias("doc_id"), "text").mapInArrow(signed, SIGNATURES)
+    return _keyed(docs).mapInArrow(signed, SIGNATURES).withColumn("node", F.xxhash64("digest"))
 
 
 def _differing(a: str, b: str) -> Column:
@@ -113,7 +117,7 @@ def _may_link(limit: int) -> Column:
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in few(batches):
             keep = []
             for x, y in zip(b.column("set_a").to_pylist(), b.column("set_b").to_pylist()):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -121,19 +125,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(SHARE[1] * (len(x) + len(y) - union) >= SHARE[0] * union)
             yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.select("a", "b").join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+    return (pairs.select("a", "b").join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
             .mapInArrow(confirmed, "a bigint, b bigint"))
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(node, shingles) for the documents ``wanted`` (doc_id, text_hash)."""
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in few(batches):
             sets = [shingle_set(t, words).tobytes() for t in utf8(b.column("text"))]
-            yield pa.record_batch([b.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+            yield pa.record_batch([pa.array([xxhash.xxh3_128_digest(x) for x in sets], pa.binary()), pa.array(sets, pa.binary())],
+                                  ["digest", "shingles"])
 
-    texts = docs.select(doc_key().alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
-    return texts.mapInArrow(made, "doc_id bigint, shingles binary")
+    texts = _keyed(docs).join(wanted, ["doc_id", "text_hash"], "left_semi").select("text")
+    return texts.mapInArrow(made, "digest binary, shingles binary").select(F.xxhash64("digest").alias("node"), "shingles")
 
 
 def _between(pairs: DataFrame, links: DataFrame) -> DataFrame:
@@ -151,63 +157,80 @@ def _crossing(members: DataFrame, sketches: DataFrame, links: DataFrame, limit:
 
     Of the band's greatest component only pairs with other members are made, never those within it.
     """
-    placed = (members.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")).join(sketches, "doc_id"))
+    placed = (members.join(connected_components(links), "node", "left")
+              .withColumn("component", F.coalesce("component", "node")).join(sketches, "node"))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                        F.mode("component", True).alias("main")).where("low <> high")
     placed = placed.join(split.select("band", "main"), "band")
     minor = placed.where("component <> main").select(
-        "band", F.col("doc_id").alias("a"), F.col("component").alias("from"), F.col("marks").alias("marks_a"))
-    other = placed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("to"), F.col("marks").alias("marks_b"), "main")
+        "band", F.col("node").alias("a"), F.col("component").alias("from"), F.col("marks").alias("marks_a"))
+    other = placed.select("band", F.col("node").alias("b"), F.col("component").alias("to"), F.col("marks").alias("marks_b"), "main")
     return (minor.join(other, "band")
             .where((F.col("from") != F.col("to")) & ((F.col("to") == F.col("main")) | (F.col("a") < F.col("b"))) & _may_link(limit))
             .select("a", "b").distinct())
 
 
-def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept and copies.
-
-    Documents are linked if they share at least three quarters of the union of their sets of ``words``-word shingles.  The
-    component is the smallest doc_id that links lead to; only that document is kept.  ``copies`` counts the documents
-    with the same shingle set.  A document without words is linked with nothing.  Rows that repeat a doc_id get one
-    row each; a null doc_id counts as one id below all others.
-    """
+def _grouped(docs: DataFrame, words: int) -> DataFrame:
+    """One row per document with its group: ``first`` is the group's least (doc_id, text_hash).  Nodes are distinct shingle sets."""
     signed = stored(signatures(docs, words), "signatures")
-    classes = signed.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("leader"), F.count("*").alias("copies"))
-    leaders = stored(signed.where("n_shingles > 0").join(classes.select("digest", F.col("leader").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-                     .groupBy("doc_id").agg(F.first(F.struct("n_shingles", "sketch", "parity")).alias("marks"), F.first("bands").alias("bands")), "leaders")
+    shingled = signed.where("n_shingles > 0")
+    classes = shingled.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("leader"), F.count("*").alias("copies"))
+    leaders = stored(shingled.join(classes.select("node", "leader.*"), ["node", "doc_id", "text_hash"], "left_semi").groupBy("node")
+                     .agg(F.first(F.struct("n_shingles", "sketch", "parity")).alias("marks"), F.first("bands").alias("bands"),
+                          F.first(F.struct("doc_id", "text_hash")).alias("leader")), "leaders")
 
     # A band's members are compared with the member whose hash is least, under one of four orders.
-    banded = leaders.select("doc_id", F.posexplode("bands").alias("order", "band"))
-    rank = F.struct(F.xxhash64("doc_id", F.col("order") % 4).alias("h"), F.col("doc_id").alias("id"))
+    banded = leaders.select("node", F.posexplode("bands").alias("order", "band"))
+    rank = F.struct(F.xxhash64("node", F.col("order") % 4).alias("h"), F.col("node").alias("id"))
     heads = banded.groupBy("band").agg(F.min(rank)["id"].alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(banded.join(heads, "band").select("band", "doc_id", "head"), "band-members")
-    sets = stored(_sets(docs, members.select("doc_id").distinct(), words).dropDuplicates(["doc_id"]), "shingle-sets")
+    members = stored(banded.join(heads, "band").select("band", "node", "head"), "band-members")
+    wanted = leaders.join(members.select("node").distinct(), "node", "left_semi").select("leader.*")
+    sets = stored(_sets(docs, wanted, words).dropDuplicates(["node"]), "shingle-sets")
 
-    sketches = leaders.select("doc_id", "marks")
+    sketches = leaders.select("node", "marks")
     limit = most_differing_bits(SHARE[0] / SHARE[1])
-    starred = stored(members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
-                     .join(sketches.select(F.col("doc_id").alias("a"), F.col("marks").alias("marks_a")), "a")
-                     .join(sketches.select(F.col("doc_id").alias("b"), F.col("marks").alias("marks_b")), "b")
+    starred = stored(members.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
+                     .join(sketches.select(F.col("node").alias("a"), F.col("marks").alias("marks_a")), "a")
+                     .join(sketches.select(F.col("node").alias("b"), F.col("marks").alias("marks_b")), "b")
                      .where(_may_link(limit)).select("a", "b", _differing("marks_a.sketch", "marks_b.sketch").alias("bits")), "head-pairs")
     nearest = starred.groupBy("a").agg(F.min(F.struct("bits", "b"))["b"].alias("b"))
     links = stored(_confirmed(nearest, sets), "near-links")
     # Heads of different components are joined by the most similar pair between them, before members are compared with each other.
     links = stored(links.unionByName(_confirmed(_between(starred, links), sets)), "near-links")
     links = links.unionByName(_confirmed(_crossing(members, sketches, links, limit), sets))
-    found = connected_components(links)
 
-    whole = (classes.join(found.withColumnRenamed("node", "leader"), "leader", "left")
-             .select("digest", "copies", F.coalesce("component", "leader").alias("component_id")))
-    component = F.coalesce("component_id", "doc_id")
-    return (signed.select("doc_id", "n_shingles", "digest").join(whole, "digest", "left")
-            .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
-                    F.nullif(component, F.lit(NO_ID)).alias("component_id"), (F.col("doc_id") == component).alias("kept"),
-                    F.coalesce("copies", F.lit(1)).alias("copies")))
+    placed = classes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    firsts = placed.groupBy("component").agg(F.min("leader").alias("first"))
+    return (signed.select("doc_id", "text_hash", "n_shingles", "node")
+            .join(placed.join(firsts, "component").select("node", "copies", "first"), "node", "left"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, kept and copies.
+
+    Documents are linked if they share at least three quarters of the union of their sets of ``words``-word shingles.  The
+    component is the smallest doc_id that links lead to; only that document is kept.  ``copies`` counts the documents
+    with the same shingle set.  A document without words is linked with nothing.  Rows that repeat a doc_id get one
+    row each, and each is grouped by its own text; a null doc_id counts as one id below all others.
+    """
+    component = F.coalesce("first.doc_id", "doc_id")
+    return _grouped(docs, words).select(
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles", F.nullif(component, F.lit(NO_ID)).alias("component_id"),
+        (F.col("doc_id") == component).alias("kept"), F.coalesce("copies", F.lit(1)).alias("copies"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that with the smallest doc_id; all columns stay."""
-    gone = near_duplicates(docs, words).where("not kept").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_gone")).distinct()
-    return docs.join(gone, doc_key() == F.col("_gone"), "left_anti")
+    """``docs`` with one document of each group of near duplicates, that with the smallest doc_id; all columns stay.
+
+    Documents are told apart by id and text, so rows that share an id, or have none, are judged one by one.  Documents without
+    words all stay.
+    """
+    keys = free_name(docs, "id_key"), free_name(docs, "text_key")
+    rows = stored(_grouped(docs, words).where("n_shingles > 0").groupBy(F.col("doc_id").alias(keys[0]), F.col("text_hash").alias(keys[1]))
+                  .agg(F.count("*").alias("n"), F.first("first").alias("first")).select(
+                      *keys, "n", (F.struct(*keys) == F.struct("first.doc_id", "first.text_hash")).alias("stays")), "near-groups")
+    left = docs.withColumns(dict(zip(keys, (doc_key(), F.xxhash64("text"))))).join(rows.where("not stays"), list(keys), "left_anti")
+    repeated = rows.where("stays and n > 1").select(*keys)
+    if not repeated.isEmpty():
+        left = left.join(repeated, list(keys), "left_anti").unionByName(left.join(repeated, list(keys), "left_semi").dropDuplicates(list(keys)))
+    return left.select(docs.columns)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.llm.common import NO_ID, doc_key, ids_of, utf8
+from matchcast.llm.common import NO_ID, doc_key, few, ids_of, utf8
 from matchcast.llm.tokens import WordTokenizer
 
 TIERS = (512, 1024, 2048, 4096)
@@ -116,7 +116,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, tiers: tuple[int, ...]
             arrays[7] = arrays[7].cast(pa.int32())
             return pa.record_batch(arrays, names)
 
-        for b in batches:
+        for b in few(batches):
             tokenizer.forget()
             pieces = []
             for doc, text, part in zip(ids_of(b.column("doc_id")), utf8(b.column("text")), b.column("part").to_pylist()):

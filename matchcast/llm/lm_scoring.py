@@ -62,14 +62,12 @@ class WindowNetwork:
     def _hidden(self, around: np.ndarray) -> np.ndarray:
         return np.tanh(self.bias + sum(self.near[j][around[j]] for j in range(len(CONTEXT))))
 
-    def _by_group(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each group that occurs in ``target`` and the places of its words."""
-        group = target // self.groups
-        order = np.argsort(group, kind="stable")
-        ends = np.cumsum(np.bincount(group, minlength=self.groups))
+    def _by_group(self, target: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """Each group that occurs in ``target``, which is sorted by group, and where its words are."""
+        ends = np.cumsum(np.bincount(target // self.groups, minlength=self.groups)).tolist()
         for g, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
             if end > start:
-                yield g, order[start:end]
+                yield g, slice(start, end)
 
     @staticmethod
     def _normalised(scores: np.ndarray) -> np.ndarray:
@@ -78,22 +76,29 @@ class WindowNetwork:
         return scores
 
     def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
-        hidden = self._hidden(around)
+        order = np.argsort((target // self.groups).astype(np.int16), kind="stable")
+        hidden, target = self._hidden(around[:, order]), target[order]
         found = self._normalised(hidden @ self.top + self.top_bias)[np.arange(len(target)), target // self.groups]
         for g, at in self._by_group(target):
             inner = self._normalised(hidden[at] @ self.out[g] + self.out_bias[g])
-            found[at] += inner[np.arange(len(at)), target[at] % self.groups]
-        return found
+            found[at] += inner[np.arange(len(inner)), target[at] % self.groups]
+        out = np.empty_like(found)
+        out[order] = found
+        return out
 
-    def learn(self, around: np.ndarray, target: np.ndarray, rate: float = 0.01) -> None:
+    def learn(self, around: np.ndarray, target: np.ndarray, rate: float = 0.02) -> None:
         """One Adam step on the mean log-probability of ``target``."""
+        order = np.argsort((target // self.groups).astype(np.int16), kind="stable")
+        around, target = around[:, order], target[order]
         hidden, slope = self._hidden(around), np.zeros_like(self.weights)
         near, bias, top, top_bias, out, out_bias = self._parts(slope, self.shapes(self.groups))
 
         def missed(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
-            off = np.exp(self._normalised(scores))
-            off[np.arange(len(right)), right] -= 1
-            return off / np.float32(len(target))
+            scores -= scores.max(axis=1, keepdims=True)
+            off = np.exp(scores, out=scores)
+            off /= off.sum(axis=1, keepdims=True) * np.float32(len(target))
+            off[np.arange(len(right)), right] -= np.float32(1 / len(target))
+            return off
 
         off = missed(hidden @ self.top + self.top_bias, target // self.groups)
         top[:], top_bias[:] = hidden.T @ off, off.sum(axis=0)
@@ -105,13 +110,22 @@ class WindowNetwork:
         back *= 1 - hidden**2
         bias[:] = back.sum(axis=0)
         for j in range(len(CONTEXT)):
-            order = np.argsort(around[j], kind="stable")
-            held, first = np.unique(around[j][order], return_index=True)
-            near[j][held] = np.add.reduceat(back[order], first, axis=0)
+            order = np.argsort(around[j].astype(np.min_scalar_type(self.groups**2)), kind="stable")
+            held = around[j][order]
+            first = np.flatnonzero(np.r_[True, held[1:] != held[:-1]])
+            near[j][held[first]] = np.add.reduceat(back[order], first, axis=0)
         self.steps += 1
-        self.moment += 0.1 * (slope - self.moment)
-        self.square += 0.01 * (slope**2 - self.square)
-        self.weights -= rate * (self.moment / (1 - 0.9**self.steps)) / (np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-8)
+        self.moment *= np.float32(0.9)
+        self.moment += np.float32(0.1) * slope
+        slope *= slope
+        self.square *= np.float32(0.99)
+        self.square += np.float32(0.01) * slope
+        np.sqrt(self.square, out=slope)
+        slope *= np.float32(1 / np.sqrt(1 - 0.99**self.steps))
+        slope += np.float32(1e-8)
+        np.divide(self.moment, slope, out=slope)
+        slope *= np.float32(rate / (1 - 0.9**self.steps))
+        self.weights -= slope
 
 
 def _masked(documents: list[np.ndarray], size: int, outside: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -226,7 +240,7 @@ def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     return vocabulary, mass
 
 
-def fit_masked_model(docs: DataFrame, rounds: int = 1, batch_words: int = 4096) -> MaskedModel:
+def fit_masked_model(docs: DataFrame, rounds: int = 1, batch_words: int = 8192) -> MaskedModel:
     """Count and train on every document of ``docs``; ``rounds`` is the number of passes over the corpus."""
     texts, counts = docs.select("text"), stored(count_words(docs), "word-counts")
     vocabulary, mass = _vocabulary(counts)

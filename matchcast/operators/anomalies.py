@@ -36,16 +36,20 @@ def confidence(ece: DataFrame, missing_share: float, target_ece: float = TARGET_
                       (F.lit(100.0) * ratio * F.lit(1.0 - missing_share)).alias("confidence"))
 
 
+def healthy_candidates(cands: DataFrame, conf: DataFrame, min_gap: float = MIN_GAP, min_conf: float = MIN_CONFIDENCE) -> DataFrame:
+    """Selections with a large gap (0.06), a positive ev and a healthy model, with the week of their match."""
+    return (cands.where((F.col("gap") >= min_gap) & (F.col("ev") > 0))
+            .join(F.broadcast(conf.select("model_id", "confidence")), "model_id")
+            .where(F.col("confidence") >= min_conf).withColumn("week_start", week_start(F.col("kickoff_utc"))))
+
+
 def surviving_candidates(cands: DataFrame, conf: DataFrame, min_gap: float = MIN_GAP,
                          min_conf: float = MIN_CONFIDENCE) -> DataFrame:
-    """Candidates (gap >= 0.06, ev > 0, healthy model); per model and match the largest-ev selection."""
-    c = (cands.where((F.col("gap") >= min_gap) & (F.col("ev") > 0))
-         .join(F.broadcast(conf.select("model_id", "confidence")), "model_id")
-         .where(F.col("confidence") >= min_conf))
+    """Healthy candidates; per model and match the largest-ev selection."""
+    c = healthy_candidates(cands, conf, min_gap, min_conf)
     sel_order = F.when(F.col("selection") == "1", 0).when(F.col("selection") == "X", 1).otherwise(2)
     w = Window.partitionBy("model_id", "match_id").orderBy(F.col("ev").desc(), sel_order)
-    return (c.withColumn("week_start", week_start(F.col("kickoff_utc")))
-            .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
+    return c.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
 def top_k(survivors: DataFrame, by: list[str], k: int = TOP_K) -> DataFrame:

@@ -17,6 +17,7 @@ from matchcast.operators import anomalies as A
 from matchcast.operators import metrics as M
 from matchcast.operators import odds as O
 from matchcast.operators.gate import CARDS_KEPT, STAKE_FACTOR, gate_states, states_before, weekly_calibration
+from matchcast.operators.portfolio import portfolios
 from matchcast.operators.sampling import key_bucket, rank_within
 from matchcast.plans.common import (CURRENT_FIXTURES_SQL, FIXTURE_CONTEXT, LAB_SQL, PRED_CHAIN_SQL, PREDICTED_SQL,
                                     STRIP_SQL, USED_FORECASTS_SQL, current, forecast_chain, scored, with_ctes)
@@ -418,3 +419,12 @@ peaks AS (SELECT *, greatest(0, max(run) OVER (PARTITION BY model_id, season ORD
 SELECT model_id, season, count(*) AS n_cards, count(*) FILTER (WHERE won) AS n_won, round(sum(gain), 6) AS profit,
        round(sum(gain) / count(*), 6) AS roi, round(greatest(max(drop_), 0), 6) AS max_drawdown
 FROM peaks GROUP BY model_id, season"""
+
+
+def weekly_card_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's best set of up to three cards a week that share no match, team, or league and day; written as a table."""
+    market = _market(spark, data_dir)
+    cards = A.healthy_candidates(_gap_ev(spark, data_dir, market=market), _confidence(spark, data_dir, market[1]))
+    teams = current(spark, data_dir, ["home_team_id", "away_team_id"])
+    return write_parquet(portfolios(cards.withColumn("day", F.to_date("kickoff_utc")).join(teams, "match_id")),
+                         new_output_path(spark, "card_portfolio"))

@@ -14,7 +14,7 @@ from matchcast.functions.parsing import coerce_key, coerce_number
 from matchcast.operators import quality as Q
 from matchcast.plans.common import CURRENT_FIXTURES_SQL, STRIP_SQL, current
 from matchcast.plans.features import _key, _num
-from matchcast.session import new_output_path, output_root
+from matchcast.session import checkpointed, new_output_path, output_root
 from matchcast.sources.feeds import TIME_COLUMNS, read_feed
 from matchcast.sources.tables import write_json_records
 
@@ -115,6 +115,7 @@ def raw_source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                .agg(F.max("rows").alias("rows"), F.avg("null_pct").alias("mean_missing_pct"))
                .withColumn("status", F.when(F.col("mean_missing_pct") < Q.QUALITY_WARN_PCT, "OK").otherwise("WARNING")))
         out = agg.unionByName(out)
+    out = checkpointed(out)
     log = out.withColumn("data_dir", F.lit(data_dir))
     log.write.mode("append").parquet(f"{output_root(spark)}/run_log/source_quality")
     return out

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchcast.functions.labels import normalize_outcome
+from matchcast.operators import drift
 from matchcast.operators import features as FT
 from matchcast.operators.form import team_form
 from matchcast.operators.quantiles import exact_quantiles, long_values
@@ -358,6 +359,13 @@ def feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     return psi(feat, cols, F.col("season") == PSI_BASELINE, F.col("season") == PSI_CURRENT)
 
 
+def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every week's drift of each numeric feature: its last three weeks against the year before, from saved weekly summaries."""
+    feat = features(spark, data_dir)
+    summaries = drift.weekly_summaries(feat, FT.numeric_columns(feat, exclude=PSI_EXCLUDE))
+    return drift.weekly_drift(write_parquet(summaries, new_output_path(spark, "feature_summaries")))
+
+
 _PSI_COLS = [c for c in FEATURE_NUMERIC if c not in PSI_EXCLUDE]
 
 FEATURE_PSI_SQL = "WITH " + FEATURES_SQL + f""",

@@ -71,18 +71,20 @@ def _minute(ts: str) -> Column:
     return F.unix_date(F.to_date(ts)) * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
-def slippage(bets: DataFrame, quotes: DataFrame, most_bps: float = MAX_SLIPPAGE_BPS) -> DataFrame:
-    """Each valid bet against the market: the match's latest valid quote, of any bookmaker, when the bet was placed.
+def placed_bets(bets: DataFrame) -> DataFrame:
+    """Valid bets in the form ``standing_quotes`` takes: match_id, placed_at and the bet's other columns as ``bet``."""
+    return (bets.withColumn("selection", F.upper(strip_ws("selection"))).where(~invalid_bet())
+            .select("match_id", "placed_at", F.struct("bet_id", "account_id", "selection", "odds_taken").alias("bet")))
 
-    ``slippage_bps`` is positive if the bet got a worse price than the market's; ``breach`` marks more than ``most_bps``.
+
+def standing_quotes(placed: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add ``market`` to every bet: the match's latest valid quote, of any bookmaker, when the bet was placed, or null.
 
     Quotes are first reduced to the last one of each match and minute.  A running maximum over those minutes gives the quote
     that stood when a minute began, and only minutes with bets are then read quote by quote.  So bets and quotes are never paired,
     and a match with a large share of all quotes is dealt out by minute.
     """
-    placed = (bets.withColumn("selection", F.upper(strip_ws("selection"))).where(~invalid_bet())
-              .select("match_id", F.col("placed_at").alias("t"), _minute("placed_at").alias("minute"),
-                      F.struct("bet_id", "account_id", "selection", "odds_taken").alias("bet")))
+    placed = placed.select("match_id", F.col("placed_at").alias("t"), _minute("placed_at").alias("minute"), "bet")
     quoted = (quotes.where(valid_quote() & F.col("match_id").isNotNull() & F.col("quoted_at").isNotNull())
               .select("match_id", F.col("quoted_at").alias("t"), _minute("quoted_at").alias("minute"),
                       F.struct("quoted_at", "quote_id", *ODDS).alias("quote")))
@@ -96,9 +98,14 @@ def slippage(bets: DataFrame, quotes: DataFrame, most_bps: float = MAX_SLIPPAGE_
 
     so_far = Window.partitionBy("match_id", "minute").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
     near = quoted.join(minutes.select("match_id", "minute"), ["match_id", "minute"], "left_semi")
-    priced = (placed.unionByName(near, allowMissingColumns=True).withColumn("within", F.max("quote").over(so_far))
-              .where("bet is not null").join(minutes, ["match_id", "minute"], "left")
-              .select("match_id", "bet.*", F.coalesce("within", "before").alias("market")))
+    return (placed.unionByName(near, allowMissingColumns=True).withColumn("within", F.max("quote").over(so_far))
+            .where("bet is not null").join(minutes, ["match_id", "minute"], "left")
+            .select("match_id", F.col("t").alias("placed_at"), "bet", F.coalesce("within", "before").alias("market")))
+
+
+def price_slippage(priced: DataFrame, most_bps: float = MAX_SLIPPAGE_BPS) -> DataFrame:
+    """Compare the odds taken with those of the ``market`` quote found for each bet."""
+    priced = priced.select("match_id", "bet.*", "market")
     market = (F.when(F.col("selection") == "1", F.col("market.odds_1"))
               .when(F.col("selection") == "X", F.col("market.odds_x")).otherwise(F.col("market.odds_2")))
     taken = F.col("odds_taken")
@@ -109,6 +116,14 @@ def slippage(bets: DataFrame, quotes: DataFrame, most_bps: float = MAX_SLIPPAGE_
                     "market_odds", "slippage_bps", (F.col("slippage_bps") > most_bps).alias("breach")))
 
 
+def slippage(bets: DataFrame, quotes: DataFrame, most_bps: float = MAX_SLIPPAGE_BPS) -> DataFrame:
+    """Each valid bet against the market quote that stood when it was placed.
+
+    ``slippage_bps`` is positive if the bet got a worse price than the market's; ``breach`` marks more than ``most_bps``.
+    """
+    return price_slippage(standing_quotes(placed_bets(bets), quotes), most_bps)
+
+
 def iso_week_start(ts) -> F.Column:
     """Monday of the ISO week of a timestamp (UTC), as a date."""
     return F.to_date(F.date_trunc("week", ts))

@@ -8,6 +8,7 @@ from matchcast.plans.common import current
 from matchcast.session import new_output_path
 from matchcast.sources.feeds import feed_path
 from matchcast.streaming import jobs as J
+from matchcast.streaming.slippage import run_bet_slippage
 
 
 def streaming_forecast_picks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,12 @@ def streaming_calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame
                                    f"{base}/checkpoint")
 
 
+def streaming_bet_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slippage of every valid bet, kept up to date from bets and quotes read as two streams (late quotes set aside)."""
+    base = new_output_path(spark, "stream_slippage")
+    return run_bet_slippage(spark, feed_path(data_dir, "bets"), feed_path(data_dir, "odds_quotes"), f"{base}/table", f"{base}/checkpoint")
+
+
 STREAMING_FORECAST_PICKS_SQL = f"""
 WITH c AS (
   SELECT forecast_id, model_id, match_id,
@@ -75,3 +82,11 @@ FROM wb GROUP BY model_id, week_start"""
 
 
 STREAMING_CALIBRATION_DRIFT_SQL = _weekly_metrics_sql()
+
+
+def _on_time_slippage_sql() -> str:
+    from matchcast.plans.positions import BET_SLIPPAGE_SQL
+    return BET_SLIPPAGE_SQL.replace("WHERE odds_1 > 1", "WHERE NOT (received_at > quoted_at + INTERVAL 2 HOUR) AND odds_1 > 1", 1)
+
+
+STREAMING_BET_SLIPPAGE_SQL = _on_time_slippage_sql()

@@ -7,7 +7,7 @@ the row of the greatest batch id per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,15 +21,21 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 
 def latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None,
-           only: DataFrame | None = None) -> DataFrame | None:
+           only: DataFrame | None = None, before: int | None = None, where: Column | None = None) -> DataFrame | None:
     """Current table: per key the row written by the greatest batch id.
 
     ``only`` (a small table of key values) restricts the read to those keys before the window, so a
-    micro-batch touches the history of its own keys only.
+    micro-batch touches the history of its own keys only.  ``before`` gives the table as it was before
+    that batch, also if an earlier attempt of the batch has written already.  ``where`` is a condition on
+    columns that never change for a key, which reaches the scan.
     """
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema) if schema else None
-    log = spark.read.parquet(path)
+    log = spark.read.schema(f"{schema}, batch_id bigint").parquet(path) if schema else spark.read.parquet(path)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    if where is not None:
+        log = log.where(where)
     if only is not None:
         log = log.join(only, only.columns, "left_semi")
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())

@@ -44,7 +44,8 @@ def read_stream(spark: SparkSession, path: str, feed: str, files_per_batch: int
     return reader.parquet(stream_path(spark, path))
 
 
-def _run(query_builder, checkpoint: str) -> None:
+def run_available(query_builder, checkpoint: str) -> None:
+    """Process all that has arrived since the checkpoint, then stop."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -67,7 +68,7 @@ def run_forecast_picks(spark: SparkSession, source: str, sink: str, checkpoint:
                        files_per_batch: int | None = None) -> DataFrame:
     """Append picks for newly arrived forecasts to the ``sink`` table, exactly once across restarts."""
     stream = forecast_picks(read_stream(spark, source, "forecasts", files_per_batch))
-    _run(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    run_available(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.parquet(sink)
 
 
@@ -102,7 +103,7 @@ def run_odds_snapshot(spark: SparkSession, source: str, current: DataFrame, tabl
         state = changelog.latest(spark, pair_log, ["match_id", "bookmaker_id"], only=touched)
         changelog.write_batch(O.snapshot(state), snap_log, batch_id)
 
-    _run(pairs.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_available(pairs.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return snapshot_table(spark, table)
 
 
@@ -146,7 +147,7 @@ def run_calibration_drift(spark: SparkSession, source: str, current: DataFrame,
         changelog.write_batch(weekly_metrics(cur, touched), metrics_log, batch_id)
         rows.unpersist()
 
-    _run(latest_fc.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_available(latest_fc.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return metrics_table(spark, table)
 
 

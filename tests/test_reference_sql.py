@@ -20,7 +20,8 @@ JOBS = {
                  "drop_empty_columns", "team_form_features"],
     "scorecard": ["period_scorecard"],
     "fixtures": ["fixtures_upsert", "recent_window"],
-    "streams": ["streaming_forecast_picks", "streaming_odds_snapshot", "streaming_calibration_drift"],
+    "streams": ["streaming_forecast_picks", "streaming_odds_snapshot", "streaming_calibration_drift",
+                "streaming_bet_slippage"],
     "quality": ["coerce_match_keys", "coerce_weather_numbers", "normalize_outcome_labels", "null_profile",
                 "raw_source_quality", "label_distribution", "unlabeled_sample", "dataset_manifest",
                 "data_quality_gate", "retain_by_key_cleanup"],

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.plans.common import current
+from matchcast.plans.monitoring import CALIBRATION_GATE_SQL, GATE_MODEL
 from matchcast.session import new_output_path
-from matchcast.sources.feeds import feed_path
+from matchcast.sources.feeds import feed_path, read_feed
 from matchcast.streaming import jobs as J
+from matchcast.streaming.gate import run_calibration_gate
 from matchcast.streaming.slippage import run_bet_slippage
 
 
@@ -38,6 +40,13 @@ def streaming_bet_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_bet_slippage(spark, feed_path(data_dir, "bets"), feed_path(data_dir, "odds_quotes"), f"{base}/table", f"{base}/checkpoint")
 
 
+def streaming_calibration_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly gate of every league, kept up to date from fixture deliveries read as a stream."""
+    base = new_output_path(spark, "stream_gate")
+    return run_calibration_gate(spark, feed_path(data_dir, "fixtures"), read_feed(spark, data_dir, "forecasts"), f"{base}/table",
+                                f"{base}/checkpoint", GATE_MODEL)
+
+
 STREAMING_FORECAST_PICKS_SQL = f"""
 WITH c AS (
   SELECT forecast_id, model_id, match_id,
@@ -90,3 +99,5 @@ def _on_time_slippage_sql() -> str:
 
 
 STREAMING_BET_SLIPPAGE_SQL = _on_time_slippage_sql()
+
+STREAMING_CALIBRATION_GATE_SQL = CALIBRATION_GATE_SQL

@@ -21,7 +21,7 @@ JOBS = {
     "scorecard": ["period_scorecard"],
     "fixtures": ["fixtures_upsert", "recent_window"],
     "streams": ["streaming_forecast_picks", "streaming_odds_snapshot", "streaming_calibration_drift",
-                "streaming_bet_slippage"],
+                "streaming_bet_slippage", "streaming_calibration_gate"],
     "quality": ["coerce_match_keys", "coerce_weather_numbers", "normalize_outcome_labels", "null_profile",
                 "raw_source_quality", "label_distribution", "unlabeled_sample", "dataset_manifest",
                 "data_quality_gate", "retain_by_key_cleanup"],

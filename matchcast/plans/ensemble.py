@@ -16,10 +16,12 @@ from matchcast.functions.labels import truth_label
 from matchcast.functions.times import ntz
 from matchcast.operators import boosting as B
 from matchcast.operators import metrics as M
+from matchcast.operators.blend import blend_loss, fit_weights
 from matchcast.operators.calibration import fit_platt, platt_column
 from matchcast.operators.features import POST_MATCH_COLUMNS, apply_fill, numeric_columns
 from matchcast.operators.gate import MAX_BRIER, MAX_ECE
 from matchcast.operators.quantiles import exact_quantiles, long_values
+from matchcast.plans.common import current, scored
 from matchcast.plans.features import features
 from matchcast.plans.poisson import rated_probabilities, team_ratings
 from matchcast.session import checkpointed, new_output_path
@@ -27,6 +29,7 @@ from matchcast.sources.tables import write_json_records, write_parquet
 
 CALIBRATE_FROM, TEST_FROM = dt.datetime(2025, 1, 1), dt.datetime(2025, 7, 1)
 POISSON_SHARE = 0.4
+BLENDED = ("poisson_v2", "gbm_v5")
 IDS = ("match_id", "home_team_id", "away_team_id", "referee_id")
 BOOSTING = {"rounds": 100, "rate": 0.05, "depth": 2, "subsample": 0.9}
 RATINGS = "team_id long, league_code string, attack double, defence double, mu double, home_adv double"
@@ -105,3 +108,19 @@ def ensemble_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     write_json_records(model_record(scored), new_output_path(spark, "ensemble_record"))
     role = F.when(F.col("label").isNotNull(), "test").otherwise("forecast").alias("role")
     return write_parquet(scored.select("match_id", role, *(f"proba_{c}" for c in CLASSES)), new_output_path(spark, "ensemble_forecasts"))
+
+
+def ensemble_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's best share of the Poisson forecast, learnt from earlier matches only, and its loss beside the fixed share's."""
+    truth = lambda model: F.max(F.when(F.col("model_id") == model, F.col("p_true")))
+    rows = checkpointed(scored(spark, data_dir, list(BLENDED)).groupBy("match_id")
+                        .agg(F.first("season").alias("season"), F.first("kickoff_utc").alias("at"),
+                             truth(BLENDED[0]).alias("first"), truth(BLENDED[1]).alias("second"))
+                        .where("first is not null and second is not null"))
+    starts = {r["season"]: r["start"] for r in current(spark, data_dir, ["season", "fixture_date_utc"])
+              .groupBy("season").agg(F.min("fixture_date_utc").alias("start")).collect()}
+    fitted = spark.createDataFrame([(s, n, w) for s, (n, w) in fit_weights(rows, starts).items()],
+                                   "season string, n_fit bigint, weight_poisson double")
+    return (rows.join(F.broadcast(fitted), "season").groupBy("season", "n_fit", "weight_poisson")
+            .agg(F.count(F.lit(1)).alias("n_test"), F.avg(blend_loss(F.col("weight_poisson"))).alias("loss_fitted"),
+                 F.avg(blend_loss(F.lit(POISSON_SHARE))).alias("loss_fixed")))

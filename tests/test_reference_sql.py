@@ -18,6 +18,7 @@ JOBS = {
     "features": ["build_feature_table", "impute_median", "join_coverage", "xg_preflight_gate",
                  "robust_feature_columns", "standardize_features", "feature_psi", "feature_leakage_status",
                  "drop_empty_columns", "team_form_features"],
+    "intake": ["raw_feed_intake"],
     "scorecard": ["period_scorecard"],
     "fixtures": ["fixtures_upsert", "recent_window"],
     "streams": ["streaming_forecast_picks", "streaming_odds_snapshot", "streaming_calibration_drift",

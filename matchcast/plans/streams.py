@@ -8,9 +8,10 @@ from matchcast.plans.common import current
 from matchcast.plans.monitoring import CALIBRATION_GATE_SQL, GATE_MODEL
 from matchcast.session import new_output_path
 from matchcast.sources.feeds import feed_path, read_feed
+from matchcast.sources.tables import write_json_records
 from matchcast.streaming import jobs as J
 from matchcast.streaming.gate import run_calibration_gate
-from matchcast.streaming.slippage import run_bet_slippage
+from matchcast.streaming.slippage import late_quotes, run_bet_slippage
 
 
 def streaming_forecast_picks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +36,15 @@ def streaming_calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def streaming_bet_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slippage of every valid bet, kept up to date from bets and quotes read as two streams (late quotes set aside)."""
+    """Slippage of every valid bet, kept up to date from bets and quotes read as two streams.
+
+    The number of quotes that came too late to count is written as a JSON record under ``report``.
+    """
     base = new_output_path(spark, "stream_slippage")
-    return run_bet_slippage(spark, feed_path(data_dir, "bets"), feed_path(data_dir, "odds_quotes"), f"{base}/table", f"{base}/checkpoint")
+    table = run_bet_slippage(spark, feed_path(data_dir, "bets"), feed_path(data_dir, "odds_quotes"), f"{base}/table", f"{base}/checkpoint")
+    late = spark.createDataFrame([(late_quotes(spark, f"{base}/table"),)], "late_quotes bigint")
+    write_json_records(late, f"{base}/report")
+    return table
 
 
 def streaming_calibration_gate(spark: SparkSession, data_dir: str) -> DataFrame:

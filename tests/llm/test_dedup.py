@@ -99,6 +99,43 @@ def test_repeated_passages_inside_paragraphs_keep_the_first(spark):
     assert "nine ten" not in cut[2].text and cut[2].text == "".join(texts[1][1][p.start : p.end] for p in cut[2].kept)
 
 
+@pytest.mark.parametrize("sentence_words, line_feeds", [(4, 0), (6, 1), (12, 0.3), (25, 0), (1000, 0)])
+def test_passages_of_60_words_share_a_unit_wherever_they_stand(sentence_words, line_feeds):
+    rng = random.Random(sentence_words)
+
+    def prose(n: int) -> str:
+        ends = [rng.random() * sentence_words < 1 for _ in range(n)]
+        return "".join(f"w{rng.randrange(5000)}{'.' * end}" + ("\n" if end and rng.random() < line_feeds else " ") for end in ends)
+
+    missed = 0
+    for _ in range(1000):
+        passage = prose(60)
+        first, second = ({key for *_, key in unit_dedup.text_units(prose(rng.randrange(90)) + passage + prose(rng.randrange(90)))} for _ in range(2))
+        missed += not first & second
+    assert missed <= 10
+
+
+def test_repeated_units_equal_a_plain_loop(spark, rows, monkeypatch):
+    units = sorted({(order(d), start, end, key) for d, t, *_ in rows for start, end, key in unit_dedup.text_units(t or "")})
+    first, want = {}, set()
+    for doc, start, end, key in units:
+        if first.setdefault(key, (doc, start)) != (doc, start):
+            want.add((doc, start, end, *first[key]))
+    assert want
+    for share in (1000, 50, 1):
+        monkeypatch.setattr(unit_dedup, "HOT_SHARE", share)
+        got = unit_dedup.repeated_units(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert {(order(r.doc_id), r.start, r.end, order(r.first_doc_id), r.first_start) for r in got} == want
+
+
+def test_units_are_disjoint_and_long_enough(rows):
+    for _, text, *_ in rows:
+        at = 0
+        for start, end, key in unit_dedup.text_units(text or ""):
+            assert at <= start < end <= len(text) and len(key) >= 8 * 8
+            at = end
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert line_dedup.drop_repeated_lines(df).count() == 0

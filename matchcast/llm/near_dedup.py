@@ -2,7 +2,8 @@
 
 Each document's word shingles give a row of minima.  Equal runs of minima (bands) make candidates.  The minima are also folded into
 a bitmap by parity: the bits in which two bitmaps differ tell how many minima differ, precisely so for similar
-documents.  Candidates that pass this test are confirmed on their full shingle sets.
+documents.  Candidates that pass this test are confirmed on their full shingle sets.  Where a band holds too many documents that
+no link joins, such as pages around one long notice, candidates are found by their rarest shingles instead, which loses none.
 
 Documents with the same shingle set count as one.  A large group of near copies is not compared pair by pair: first each
 member is compared with the leaders of its bands, and then only with members that are not in its component yet.
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.llm.common import NO_ID, doc_key, few, free_name, mixed, shingle_set, stored, utf8
@@ -24,6 +25,7 @@ from matchcast.llm.components import connected_components
 
 SAMPLES, BANDS, BAND_ROWS, SKETCH_WORDS = 256, 32, 4, 16
 SHARE = (3, 4)
+CROWDED_PAIRS = 1_000_000
 _FACTORS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = mixed(np.arange(1001, SAMPLES + 1001, dtype=np.uint64)).astype(np.uint32)
 SIGNATURES = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, sketch array<bigint>, parity array<bigint>, bands array<bigint>"
@@ -152,16 +154,53 @@ def _between(pairs: DataFrame, links: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("bits", "a", "b")).alias("pair")).select("pair.a", "pair.b"))
 
 
-def _crossing(members: DataFrame, sketches: DataFrame, links: DataFrame, limit: int) -> DataFrame:
+def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` with their component; a node without links is its own."""
+    return members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _rarest_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """(band, node) with each node's rarest shingles among ``nodes`` as its bands.
+
+    Two sets that are similar enough share at least ``SHARE`` of either.  So the rarest shingle that they share comes early in both:
+    at most the rest of a set can come before it.  Shingles of one node only lead to no pair and are just counted.
+    """
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in few(batches, 16):
+            sets = [np.frombuffer(x, np.int64) for x in b.column("shingles").to_pylist()]
+            sizes = np.array([len(x) for x in sets], np.int64)
+            yield pa.record_batch([np.repeat(b.column("node").to_numpy(), sizes), np.concatenate(sets), np.repeat(sizes, sizes)],
+                                  ["node", "band", "size"])
+
+    shingles = sets.join(nodes, "node", "left_semi").select("node", "shingles").mapInArrow(listed, "node bigint, band bigint, size bigint")
+    shared = shingles.join(shingles.groupBy("band").agg(F.count("*").alias("held")).where("held > 1"), "band")
+    node = Window.partitionBy("node")
+    early = F.floor(F.col("size") * (SHARE[1] - SHARE[0]) / SHARE[1]) + 1
+    return (shared.withColumn("place", F.row_number().over(node.orderBy("held", "band")) + F.col("size") - F.count("*").over(node))
+            .where(F.col("place") <= early).select("band", "node"))
+
+
+def _without_crowds(members: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` (band, node), with bands that would make more than ``CROWDED_PAIRS`` pairs replaced by their nodes' rarest shingles."""
+    sizes = _placed(members, found).groupBy("band", "component").agg(F.count("*").alias("n"))
+    crowded = stored(sizes.groupBy("band").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+                     .where((F.col("n") - F.col("most")) * F.col("n") > CROWDED_PAIRS).select("band"), "crowded-bands")
+    members = members.select("band", "node")
+    if crowded.isEmpty():
+        return members
+    nodes = members.join(crowded, "band", "left_semi").select("node").distinct()
+    return members.join(crowded, "band", "left_anti").unionByName(stored(_rarest_shingles(nodes, sets), "rarest-shingles"))
+
+
+def _crossing(members: DataFrame, sketches: DataFrame, found: DataFrame, limit: int) -> DataFrame:
     """Pairs (a, b) of one band that are in different components so far and whose sketches are alike.
 
     Of the band's greatest component only pairs with other members are made, never those within it.
     """
-    placed = (members.join(connected_components(links), "node", "left")
-              .withColumn("component", F.coalesce("component", "node")).join(sketches, "node"))
+    placed = _placed(members, found)
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                        F.mode("component", True).alias("main")).where("low <> high")
-    placed = placed.join(split.select("band", "main"), "band")
+    placed = placed.join(split.select("band", "main"), "band").join(sketches, "node")
     minor = placed.where("component <> main").select(
         "band", F.col("node").alias("a"), F.col("component").alias("from"), F.col("marks").alias("marks_a"))
     other = placed.select("band", F.col("node").alias("b"), F.col("component").alias("to"), F.col("marks").alias("marks_b"), "main")
@@ -197,7 +236,8 @@ def _grouped(docs: DataFrame, words: int) -> DataFrame:
     links = stored(_confirmed(nearest, sets), "near-links")
     # Heads of different components are joined by the most similar pair between them, before members are compared with each other.
     links = stored(links.unionByName(_confirmed(_between(starred, links), sets)), "near-links")
-    links = links.unionByName(_confirmed(_crossing(members, sketches, links, limit), sets))
+    found = connected_components(links)
+    links = links.unionByName(_confirmed(_crossing(_without_crowds(members, sets, found), sketches, found, limit), sets))
 
     placed = classes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = placed.groupBy("component").agg(F.min("leader").alias("first"))

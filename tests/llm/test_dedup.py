@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from matchcast.llm import line_dedup, near_dedup, suffix_dedup, unit_dedup
@@ -52,7 +53,9 @@ def test_lines_that_three_documents_share_stay_in_the_last_one(spark, rows):
     assert sum(r.n_dropped for r in got) == sum(gone(d, x) for d, t, *_ in rows for x in (t or "").split("\n")) > 0
 
 
-def test_near_duplicates_equal_all_pairs(spark, rows):
+@pytest.mark.parametrize("crowded_pairs", [1_000_000, 0])
+def test_near_duplicates_equal_all_pairs(spark, rows, crowded_pairs, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CROWDED_PAIRS", crowded_pairs)
     sets = {}
     for doc, text, *_ in rows:
         words = (text or "").encode().lower().split()
@@ -71,6 +74,35 @@ def test_near_duplicates_equal_all_pairs(spark, rows):
     assert {order(r.doc_id) for r in kept.collect()} == {d for d in sets if component[d] == d}
 
 
+def test_similar_sets_share_one_of_their_rarest_shingles(spark):
+    rng = random.Random(2)
+    base = [rng.sample(range(400), 60) for _ in range(8)]
+    sets = [set(rng.choice(base)) ^ set(rng.sample(range(400), rng.randrange(16))) for _ in range(150)]
+    table = spark.createDataFrame([(i, np.array(sorted(x), np.int64).tobytes()) for i, x in enumerate(sets)], "node long, shingles binary")
+    held = defaultdict(set)
+    for r in near_dedup._rarest_shingles(table.select("node"), table).collect():
+        held[r.node].add(r.band)
+    alike = [(a, b) for a in range(150) for b in range(a) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert len(alike) > 100 and all(held[a] & held[b] for a, b in alike)
+    assert max(map(len, held.values())) <= max(map(len, sets)) // 4 + 1
+
+
+def test_texts_around_one_long_notice_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, made, crossing = random.Random(3), [], near_dedup._crossing
+
+    def counted(members, *rest):
+        made.append(members.groupBy("band").count().selectExpr("max(count)").first()[0])
+        return crossing(members, *rest)
+
+    monkeypatch.setattr(near_dedup, "_crossing", counted)
+    notice = " ".join(f"n{i}" for i in range(70))
+    texts = [(i, notice + " " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(30))) for i in range(6000)]
+    texts += [(6000 + i, texts[i][1] + " more") for i in range(20)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - 6000 if i >= 6000 else i for i, _ in texts}
+    assert max(made) ** 2 <= near_dedup.CROWDED_PAIRS
+
+
 @pytest.mark.parametrize("group_rows", [50_000, 3])
 def test_repeated_strings_equal_brute_force(spark, rows, group_rows, monkeypatch):
     monkeypatch.setattr(suffix_dedup.repeated_spans, "__defaults__", (group_rows,))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matchcast.operators import odds as O
 from matchcast.operators import sampling as S
 from matchcast.operators.calibration import pool_adjacent_violators
 from matchcast.operators.fixtures import current_fixtures, number_new_keys
@@ -15,6 +16,7 @@ from matchcast.operators.gate import gate_states
 from matchcast.operators.quantiles import exact_quantiles, long_values
 from matchcast.operators.skew import salted_join
 from matchcast.sources.current_table import merge_batch
+from matchcast.sources.feeds import FEED_SCHEMAS
 
 
 def test_gate_sequence(spark):
@@ -181,3 +183,16 @@ def test_slippage_uses_the_quote_standing_at_the_bet(spark):
     got = {r["bet_id"]: (r["quote_id"], r["breach"]) for r in slippage(bets, quotes).collect()}
     assert got == {1: (2, False), 2: (None, None), 3: (2, False), 4: (3, True), 5: (3, True), 6: (5, True),
                    7: (None, None), 8: (None, None), 9: (None, None)}
+
+
+def test_last_odds_are_those_of_the_snapshot(spark):
+    at = lambda minute: dt.datetime(2025, 3, 1, 12, minute)
+    # made-up quotes: a repeat, a tie in time, one after kickoff and one without a valid price
+    quotes = [(1, 1, 7, "move", at(1), at(1), 2.0, 3.0, 4.0), (2, 1, 8, "move", at(5), at(5), 2.1, 3.1, 4.1), (3, 1, 7, "move", at(5), at(5), 2.2, 3.2, 4.2),
+              (3, 1, 7, "move", at(5), at(5), 2.2, 3.2, 4.2), (4, 1, 7, "move", at(31), at(31), 9.0, 9.0, 9.0), (5, 2, 7, "move", at(9), at(9), 0.5, 3.0, 4.0),
+              (6, 2, 7, "open", at(2), at(2), 1.5, 3.5, 5.5)]
+    current = spark.createDataFrame([(1, at(30)), (2, at(30))], "match_id bigint, fixture_date_utc timestamp_ntz")
+    usable = O.usable_quotes(spark.createDataFrame(quotes, FEED_SCHEMAS["odds_quotes"]), current)
+    columns = ["match_id", "odds_1_last", "odds_x_last", "odds_2_last"]
+    last = sorted(O.last_odds(usable).select(columns).collect())
+    assert last == sorted(O.snapshot(O.per_bookmaker(usable)).select(columns).collect()) == [(1, 2.2, 3.2, 4.2), (2, 1.5, 3.5, 5.5)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchcast import CLASSES
 from matchcast.operators import boosting
 from matchcast.plans import features, models, monitoring, poisson, training
+from matchcast.session import output_root
 
 PROBS = [f"proba_{c}" for c in CLASSES]
 
@@ -41,6 +42,16 @@ def test_a_saved_model_is_not_reused_after_features_change(spark, sf001, monkeyp
     assert training._rows_key(spark, sf001) != before
 
 
+@pytest.mark.parametrize("job", ["score_saved_model"])
+def test_a_job_on_a_saved_model_builds_the_features_once(spark, sf001, monkeypatch, job):
+    built, build = [], features.features
+    monkeypatch.setattr(features, "features", lambda *args: built.append(args) or build(*args))
+    monkeypatch.setattr(training, "model_store", lambda spark, _, name: f"{output_root(spark)}/models/{job}/{name}")
+    for _ in ("trained", "reused"):
+        built.clear()
+        assert getattr(training, job)(spark, sf001).count() > 0 and len(built) == 1
+
+
 def test_the_baseline_reports_its_holdout(spark, sf001, monkeypatch):
     monkeypatch.setattr(training, "BASELINE_PARAMS", boosting.BOOST_PARAMS)
     row = training.baseline_training_run(spark, sf001).first()

@@ -39,13 +39,13 @@ def run_bet_slippage(spark: SparkSession, bets: str, quotes: str, table: str, ch
     late = F.col("received_at") > F.col("quoted_at") + F.expr(f"INTERVAL {late_after_hours} HOURS")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         arrived = batch.where("new_quote is not null").select("new_quote.*")
         changelog.write_batch(arrived.where(late).select("quote_id", "match_id", "quoted_at", "received_at"), late_log, batch_id)
-        on_time = (arrived.where(~F.coalesce(late, F.lit(False)) & valid_quote())
-                   .select("quote_id", "match_id", "quoted_at", *ODDS))
-        changelog.write_batch(on_time, quote_log, batch_id)
+        changelog.write_batch(arrived.where(~F.coalesce(late, F.lit(False)) & valid_quote())
+                              .select("quote_id", "match_id", "quoted_at", *ODDS), quote_log, batch_id)
+        # From here on quotes are read from the log: in even slices and only the columns asked for, where a cached batch keeps whole files.
         kept = spark.read.schema(f"{QUOTES_SCHEMA}, batch_id bigint").parquet(quote_log).where(F.col("batch_id") <= batch_id)
+        on_time = kept.where(F.col("batch_id") == batch_id).drop("batch_id")
         fresh = B.placed_bets(batch.where("new_bet is not null").select("new_bet.*"))
         of_fresh = kept.join(fresh.select("match_id").distinct(), "match_id", "left_semi")
         found = B.standing_quotes(fresh, of_fresh)
@@ -59,7 +59,6 @@ def run_bet_slippage(spark: SparkSession, bets: str, quotes: str, table: str, ch
                       .where(F.col("market").isNotNull() & (F.col("bet.market").isNull() | (F.col("market") > F.col("bet.market")))))
             found = found.unionByName(raised.select("match_id", "placed_at", F.col("bet.bet").alias("bet"), "market"))
         changelog.write_batch(found.withColumn("bet_id", F.col("bet.bet_id")), position_log, batch_id)
-        batch.unpersist()
 
     run_available(both.writeStream.foreachBatch(upsert), checkpoint)
     return slippage_table(spark, table)

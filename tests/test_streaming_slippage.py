@@ -48,3 +48,14 @@ def test_any_order_of_arrival_gives_the_batch_answer(spark, ahead):
     rows = sorted(got.collect(), key=lambda r: r["bet_id"])
     assert rows == sorted(want.collect(), key=lambda r: r["bet_id"]) and len(rows) > 20
     assert late_quotes(spark, f"{root}/table") == all_quotes.where(late).select("quote_id").distinct().count() > 0
+
+
+def test_a_batch_is_never_cached_whole(spark, tmp_path, monkeypatch):
+    bets, quotes = _feeds()
+    spark.createDataFrame(bets, FEED_SCHEMAS["bets"]).write.parquet(f"{tmp_path}/bets")
+    spark.createDataFrame(quotes, FEED_SCHEMAS["odds_quotes"]).write.parquet(f"{tmp_path}/quotes")
+    frame, cached = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
+    got = run_bet_slippage(spark, f"{tmp_path}/bets", f"{tmp_path}/quotes", f"{tmp_path}/table", f"{tmp_path}/ck")
+    assert got.count() > 20 and cached == []

@@ -42,7 +42,7 @@ def test_a_saved_model_is_not_reused_after_features_change(spark, sf001, monkeyp
     assert training._rows_key(spark, sf001) != before
 
 
-@pytest.mark.parametrize("job", ["score_saved_model"])
+@pytest.mark.parametrize("job", ["score_saved_model", "recalibration_report"])
 def test_a_job_on_a_saved_model_builds_the_features_once(spark, sf001, monkeypatch, job):
     built, build = [], features.features
     monkeypatch.setattr(features, "features", lambda *args: built.append(args) or build(*args))

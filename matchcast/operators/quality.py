@@ -29,21 +29,28 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
                        frac.alias("null_fraction"), F.bround(frac * 100.0, 2).alias("null_pct"))
 
 
+def has_repeats(df: DataFrame, column: str) -> DataFrame:
+    """One row with one boolean, whether a value of ``column`` occurs more than once.  Nulls don't count.
+
+    Only the column itself is grouped, so a task holds little for each value even if almost all are different."""
+    times = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return times.agg(F.coalesce(F.max("n") > 1, F.lit(False)).alias("repeats"))
+
+
 def table_summary(df: DataFrame, name: str, time_col: str | None) -> DataFrame:
     """One row: name, records, freshness, schema, missing_pct (all cells) and whether the first column
-    has a null or repeated value.  A single aggregate (the distinct count shuffles only that column)."""
+    has a null or repeated value.  The counts take one pass; repeats are looked for apart from them, in the first column alone."""
     fields = df.schema.fields
     first = fields[0].name
     null_cells = sum_cols([F.count_if(missing(f.name, f.dataType)) for f in fields])
     fresh = F.max(time_col) if time_col else F.lit(None).cast("timestamp_ntz")
-    row = df.agg(F.count(F.lit(1)).alias("records"), fresh.alias("freshness"), null_cells.alias("_nulls"),
-                 F.count(first).alias("_nn"), F.count_distinct(first).alias("_nd"))
+    row = df.agg(F.count(F.lit(1)).alias("records"), fresh.alias("freshness"), null_cells.alias("_nulls"), F.count(first).alias("_nn"))
     n_cells = F.col("records") * F.lit(len(fields))
     return row.select(
         F.lit(name).alias("name"), "records", F.col("freshness").cast("timestamp_ntz").alias("freshness"),
         F.array(*[F.lit(f.name) for f in fields]).alias("schema"),
         F.when(n_cells > 0, F.col("_nulls") * 100.0 / n_cells).alias("missing_pct"),
-        ((F.col("_nn") < F.col("records")) | (F.col("_nd") < F.col("_nn"))).alias("_key_anomaly"))
+        ((F.col("_nn") < F.col("records")) | has_repeats(df, first).scalar()).alias("_key_anomaly"))
 
 
 def sum_cols(cols):

@@ -21,6 +21,9 @@ POSITIONS_SCHEMA = ("match_id bigint, placed_at timestamp_ntz, "
 QUOTES_SCHEMA = "quote_id bigint, match_id bigint, quoted_at timestamp_ntz, odds_1 double, odds_x double, odds_2 double"
 LATE_SCHEMA = "quote_id bigint, match_id bigint, quoted_at timestamp_ntz, received_at timestamp_ntz"
 
+MAX_SENT_MATCHES = 100_000
+"""Up to so many matches, a few MB, are sent to every task to pick their quotes from the log."""
+
 
 def run_bet_slippage(spark: SparkSession, bets: str, quotes: str, table: str, checkpoint: str, files_per_batch: int | None = None,
                      late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
@@ -47,7 +50,10 @@ def run_bet_slippage(spark: SparkSession, bets: str, quotes: str, table: str, ch
         kept = spark.read.schema(f"{QUOTES_SCHEMA}, batch_id bigint").parquet(quote_log).where(F.col("batch_id") <= batch_id)
         on_time = kept.where(F.col("batch_id") == batch_id).drop("batch_id")
         fresh = B.placed_bets(batch.where("new_bet is not null").select("new_bet.*"))
-        of_fresh = kept.join(fresh.select("match_id").distinct(), "match_id", "left_semi")
+        # Quotes are never shuffled by match alone, as one task would then take all those of a popular match: the matches asked for
+        # go to every task, or, if they are too many, the lookup takes the log as it is.
+        asked_for = fresh.select("match_id").distinct()
+        of_fresh = kept if asked_for.count() > MAX_SENT_MATCHES else kept.join(F.broadcast(asked_for), "match_id", "left_semi")
         found = B.standing_quotes(fresh, of_fresh)
 
         first = on_time.agg(F.min("quoted_at").alias("t")).first()["t"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchcast.operators.bets import slippage
 from matchcast.sources.feeds import FEED_SCHEMAS
+from matchcast.streaming import slippage as streaming
 from matchcast.streaming.slippage import late_quotes, run_bet_slippage
 
 START = dt.datetime(2025, 3, 1, 12, 0)
@@ -59,3 +60,34 @@ def test_a_batch_is_never_cached_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(frame, "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
     got = run_bet_slippage(spark, f"{tmp_path}/bets", f"{tmp_path}/quotes", f"{tmp_path}/table", f"{tmp_path}/ck")
     assert got.count() > 20 and cached == []
+
+
+@pytest.mark.parametrize("most_sent", [100, 1])
+def test_the_quotes_of_a_match_are_shared_among_tasks(spark, tmp_path, monkeypatch, most_sent):
+    bets, quotes = _feeds()
+    monkeypatch.setattr(streaming, "MAX_SENT_MATCHES", most_sent, raising=False)
+    spark.createDataFrame(bets, FEED_SCHEMAS["bets"]).write.parquet(f"{tmp_path}/bets")
+    spark.createDataFrame(quotes, FEED_SCHEMAS["odds_quotes"]).repartition(4).write.parquet(f"{tmp_path}/quotes")
+    find, looked_up = streaming.B.standing_quotes, []
+
+    def watched(placed, among):
+        looked_up.append(among.select("match_id", F.spark_partition_id().alias("task")).distinct().collect())
+        return find(placed, among)
+
+    monkeypatch.setattr(streaming.B, "standing_quotes", watched)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = run_bet_slippage(spark, f"{tmp_path}/bets", f"{tmp_path}/quotes", f"{tmp_path}/table", f"{tmp_path}/ck")
+        rows = sorted(got.collect(), key=lambda r: r["bet_id"])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    tasks = {m: sum(r["match_id"] == m for r in looked_up[0]) for m in range(3)}
+    assert min(tasks.values()) > 1
+    all_quotes = spark.createDataFrame(quotes, FEED_SCHEMAS["odds_quotes"])
+    on_time = all_quotes.where("not received_at > quoted_at + interval 2 hours")
+    want = slippage(spark.createDataFrame(bets, FEED_SCHEMAS["bets"]), on_time)
+    assert rows == sorted(want.collect(), key=lambda r: r["bet_id"]) and len(rows) > 20
